@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
+# Ship this module's code with the UDF so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CI_LISTS_TYPE = "struct<valid boolean, install array<string>, script array<string>>"
 
 
