@@ -2,9 +2,9 @@
 
 Each level is one distributed join of the current frontier with the node or
 edge table, so the work is proportional to (nodes x depth) and the number of
-Spark jobs to the depth of the deepest tree. The frontier is checkpointed to
-the shared folder every few levels so lineage stays short and a lost
-executor only recomputes from the last checkpoint.
+Spark jobs to the depth of the deepest tree. Each level is persisted (a lost
+executor recomputes it from lineage) and checkpointed to the shared folder
+every few levels, so lineage never grows with the depth.
 """
 
 from __future__ import annotations
@@ -14,14 +14,26 @@ from pyspark.sql import functions as F
 
 from forgepulse.sources.store import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 1
+CHECKPOINT_EVERY = 8
 
 
 def _cut(df: DataFrame, level: int) -> DataFrame:
     if level % CHECKPOINT_EVERY == 0:
         ensure_checkpoint_dir(df.sparkSession)
         return df.checkpoint(eager=True)
-    return df
+    return df.persist()
+
+
+def _collect_levels(levels: list[DataFrame]) -> DataFrame:
+    """Union of all levels, written once to the shared folder; the persisted levels are then released."""
+    out = levels[0]
+    for df in levels[1:]:
+        out = out.unionByName(df)
+    ensure_checkpoint_dir(out.sparkSession)
+    out = out.checkpoint(eager=True)
+    for df in levels:
+        df.unpersist()
+    return out
 
 
 def descend_from_root(nodes: DataFrame, root_key: int = 1) -> DataFrame:
@@ -32,11 +44,11 @@ def descend_from_root(nodes: DataFrame, root_key: int = 1) -> DataFrame:
     that has one. The root is never anyone's child, so a cycle that runs
     through it cannot be followed back; cycles elsewhere are never reached.
     """
-    base = nodes.select("tenant", "key", "parent", "userid")
+    base = nodes.select("tenant", "key", "parent", "userid").persist()
     frontier = base.filter(F.col("key") == root_key).select(
         "tenant", "key", F.lit(0).alias("depth"), F.array(F.col("key")).alias("path"),
         F.lit(None).cast("string").alias("manager"),
-        F.col("userid").alias("_carry"))
+        F.col("userid").alias("_carry")).persist()
     children = base.filter(F.col("key") != root_key)
     levels = [frontier]
     level = 0
@@ -52,10 +64,9 @@ def descend_from_root(nodes: DataFrame, root_key: int = 1) -> DataFrame:
             break
         levels.append(nxt)
         frontier = nxt
-    out = levels[0]
-    for df in levels[1:]:
-        out = out.unionByName(df)
-    return out.drop("_carry")
+    out = _collect_levels(levels).drop("_carry")
+    base.unpersist()
+    return out
 
 
 def ancestor_closure(edges: DataFrame) -> DataFrame:
@@ -65,9 +76,9 @@ def ancestor_closure(edges: DataFrame) -> DataFrame:
     inconsistent edges that loop terminate; self pairs are never produced.
     """
     links = edges.filter(F.col("manager").isNotNull() & (F.col("manager") != F.col("employee"))).select(
-        "tenant", "employee", "manager")
+        "tenant", "employee", "manager").persist()
     frontier = links.select("tenant", F.col("employee").alias("descendant"), F.col("manager").alias("ancestor"),
-                            F.lit(1).alias("depth"), F.array("employee", "manager").alias("_seen"))
+                            F.lit(1).alias("depth"), F.array("employee", "manager").alias("_seen")).persist()
     levels = [frontier]
     level = 0
     while True:
@@ -81,8 +92,7 @@ def ancestor_closure(edges: DataFrame) -> DataFrame:
             break
         levels.append(nxt)
         frontier = nxt
-    out = levels[0]
-    for df in levels[1:]:
-        out = out.unionByName(df)
+    out = _collect_levels(levels)
+    links.unpersist()
     out = out.groupBy("tenant", "ancestor", "descendant").agg(F.min("depth").cast("int").alias("depth"))
     return out.select("tenant", "ancestor", "descendant", "depth")

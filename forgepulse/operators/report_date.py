@@ -14,8 +14,9 @@ def resolve_as_of(df: DataFrame, ts_col: str, as_of: datetime | date | str | Non
     """``as_of`` as a naive UTC datetime.
 
     When no date is given, the report is taken as of the UTC midnight that
-    follows the newest ``ts_col`` value of the input: "the latest complete
-    day of landed data". That costs one single-column aggregate.
+    follows the newest ``ts_col`` value of ``df``: "the latest day of landed
+    data". Callers pass a raw table (the hook queue for activity reports), so
+    this costs one scan of a single column.
     """
     if as_of is not None:
         return to_utc(as_of)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from forgepulse.functions.columns import in_window, norm, norm_or_null
 from forgepulse.operators.hierarchy import ancestor_closure, descend_from_root
 from forgepulse.operators.merge import pick_row
-from forgepulse.operators.report_date import resolve_as_of
 from forgepulse.plans import directory, pulls, roles
 from forgepulse.sources.tables import RawTables
 
@@ -167,5 +166,5 @@ def org_subtree_job(spark: SparkSession, tables_dir: str, head: str | None = Non
 def manager_team_activity_job(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7) -> DataFrame:
     raw = RawTables(spark, tables_dir)
     oc = pulls.open_close_of(raw)
-    as_of = resolve_as_of(oc, "event_ts", as_of)
+    as_of = pulls.report_date(raw, as_of)
     return manager_team_activity(reports_to(edges_of(raw)), directory.users_of(raw), oc, as_of, days)

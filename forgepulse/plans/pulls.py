@@ -312,9 +312,14 @@ def open_close_of(raw: RawTables) -> DataFrame:
     return open_close_prs(pr_events_of(raw), directory.users_of(raw))
 
 
+def report_date(raw: RawTables, as_of=None) -> datetime:
+    """Default report date of activity reports: the UTC midnight after the newest hook receipt."""
+    return resolve_as_of(raw.raw_hooks, "received_at", as_of)
+
+
 def _oc_and_as_of(spark, tables_dir, as_of):
-    oc = open_close_of(RawTables(spark, tables_dir))
-    return oc, resolve_as_of(oc, "event_ts", as_of)
+    raw = RawTables(spark, tables_dir)
+    return open_close_of(raw), report_date(raw, as_of)
 
 
 def backfill_prs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,7 +434,7 @@ def developer_activity_summary_job(spark: SparkSession, tables_dir: str, as_of=N
     from forgepulse.plans import work_items
     raw = RawTables(spark, tables_dir)
     oc = open_close_of(raw)
-    as_of = resolve_as_of(oc, "event_ts", as_of)
+    as_of = report_date(raw, as_of)
     return developer_activity_summary(directory.users_of(raw), oc, work_items.items_of(raw), as_of, days)
 
 

@@ -169,5 +169,5 @@ def user_reports_job(spark: SparkSession, tables_dir: str, author=None) -> DataF
 
 
 def review_backlog_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    reports = reports_of(RawTables(spark, tables_dir))
-    return review_backlog(reports, resolve_as_of(reports, "updated_at", as_of))
+    raw = RawTables(spark, tables_dir)
+    return review_backlog(reports_of(raw), resolve_as_of(raw.report_changes, "changed_at", as_of))

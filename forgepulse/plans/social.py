@@ -101,8 +101,8 @@ def user_kudos_job(spark: SparkSession, tables_dir: str, target=None) -> DataFra
 
 
 def kudos_leaderboard_job(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30) -> DataFrame:
-    kudos = add_kudos(RawTables(spark, tables_dir).kudos)
-    return kudos_leaderboard(kudos, resolve_as_of(kudos, "sent_at", as_of), days)
+    raw = RawTables(spark, tables_dir)
+    return kudos_leaderboard(add_kudos(raw.kudos), resolve_as_of(raw.kudos, "sent_at", as_of), days)
 
 
 def repo_collections_job(spark: SparkSession, tables_dir: str, owner=None, git_org=None, collection=None) -> DataFrame:

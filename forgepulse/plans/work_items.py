@@ -156,9 +156,9 @@ def unified_work_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_work_items_job(spark: SparkSession, tables_dir: str, as_of=None, days: int = 1,
                         assignee_id: str | None = None) -> DataFrame:
-    items = items_of(RawTables(spark, tables_dir))
-    as_of = resolve_as_of(items.select(_changed_at().alias("t")), "t", as_of)
-    return user_work_items(items, as_of, days, assignee_id)
+    raw = RawTables(spark, tables_dir)
+    as_of = resolve_as_of(raw.raw_hooks, "received_at", as_of)
+    return user_work_items(items_of(raw), as_of, days, assignee_id)
 
 
 def open_issues_job(spark: SparkSession, tables_dir: str, site=None, assignee_id=None) -> DataFrame:
@@ -167,9 +167,8 @@ def open_issues_job(spark: SparkSession, tables_dir: str, site=None, assignee_id
 
 def top_assignees_job(spark: SparkSession, tables_dir: str, as_of=None, days: int = 1) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    items = items_of(raw)
-    as_of = resolve_as_of(items.select(_changed_at().alias("t")), "t", as_of)
-    return top_assignees(items, directory.users_of(raw), as_of, days)
+    as_of = resolve_as_of(raw.raw_hooks, "received_at", as_of)
+    return top_assignees(items_of(raw), directory.users_of(raw), as_of, days)
 
 
 def work_item_status_daily_job(spark: SparkSession, tables_dir: str, from_day=None, to_day=None) -> DataFrame:
