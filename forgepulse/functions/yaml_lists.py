@@ -7,12 +7,17 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's code with the UDF so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CI_LISTS_TYPE = "struct<valid boolean, install array<string>, script array<string>>"
+CI_LISTS_TYPE = T.StructType([
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("install", T.ArrayType(T.StringType())),
+    T.StructField("script", T.ArrayType(T.StringType())),
+])
 
 
 def _string_list(value) -> list[str] | None:
