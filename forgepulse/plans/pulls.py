@@ -58,7 +58,7 @@ def admitted(login, state, bot_prefixes: Sequence[str] = DEFAULT_BOT_PREFIXES, i
     for prefix in bot_prefixes:
         ok = ok & ~name.startswith(prefix.lower())
     states = list(COUNTABLE_STATES) + (["merged"] if include_merged else [])
-    return ok & F.lower(state).isin(states)
+    return F.coalesce(ok & F.lower(state).isin(states), F.lit(False))
 
 
 def _effective_state(state, include_merged: bool):

@@ -6,13 +6,28 @@ from __future__ import annotations
 from importlib import resources
 
 
+INCLUDE = "-- include "
+
+
+def _expand(text: str) -> str:
+    lines = []
+    for line in text.splitlines():
+        if line.startswith(INCLUDE):
+            fragment = line[len(INCLUDE):].strip()
+            lines.append(_expand(resources.files(__name__).joinpath(f"_{fragment}.sql").read_text()))
+        else:
+            lines.append(line)
+    return "\n".join(lines)
+
+
 def statement(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    """The statement for ``name``, with shared fragments (``-- include x`` reads ``_x.sql``) expanded."""
+    return _expand(resources.files(__name__).joinpath(f"{name}.sql").read_text())
 
 
 def all_statements() -> dict[str, str]:
     out = {}
     for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
+        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
+            out[entry.name[:-4]] = statement(entry.name[:-4])
     return dict(sorted(out.items()))
