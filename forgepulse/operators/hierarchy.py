@@ -2,9 +2,9 @@
 
 Each level is one distributed join of the current frontier with the node or
 edge table, so the work is proportional to (nodes x depth) and the number of
-Spark jobs to the depth of the deepest tree. Each level is persisted (a lost
-executor recomputes it from lineage) and checkpointed to the shared folder
-every few levels, so lineage never grows with the depth.
+Spark jobs to the depth of the deepest tree. Each level is checkpointed to
+the shared folder, so lineage and plans never grow with the depth and a lost
+executor only recomputes the current level.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.sources.store import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 8
+CHECKPOINT_EVERY = 1
 
 
 def _cut(df: DataFrame, level: int) -> DataFrame:
