@@ -2,7 +2,9 @@
 
 A body is parsed once into a ``VARIANT``; routing and every shredder read
 typed paths from it. Rows landed twice (same ``hook_id``) are identical
-copies and collapse to one.
+copies; they are dropped on the narrow outputs (ledger, shredded rows), so
+the queue itself, bodies included, is never shuffled just to remove them.
+The current-state merges are indifferent to identical copies.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ def _nonempty_string(v: Column, path: str) -> Column:
 
 
 def parse_hooks(raw_hooks: DataFrame) -> DataFrame:
-    """Distinct hooks with the parsed body ``v`` (null unless a JSON object), ``route`` and ``event``."""
-    hooks = distinct_hooks(raw_hooks)
+    """Hooks with the parsed body ``v`` (null unless a JSON object), ``route`` and ``event``."""
+    hooks = raw_hooks
     text = F.trim(F.col("message"))
     parsed = F.try_parse_json(text)
     hooks = hooks.withColumn("v", F.when(text.startswith("{"), parsed))
@@ -51,7 +53,7 @@ def parse_hooks(raw_hooks: DataFrame) -> DataFrame:
 
 
 def route_hooks(raw_hooks: DataFrame) -> DataFrame:
-    return parse_hooks(raw_hooks).select("hook_id", "received_at", "route", "event")
+    return parse_hooks(raw_hooks).select("hook_id", "received_at", "route", "event").dropDuplicates(["hook_id"])
 
 
 def _integer(v: Column, path: str) -> Column:
@@ -161,8 +163,7 @@ def shred_boards(parsed: DataFrame) -> DataFrame:
     )
 
 
-def hook_outcomes(parsed: DataFrame) -> DataFrame:
-    """Ledger: every distinct hook with its route, outcome and reason."""
+def _with_outcome(parsed: DataFrame) -> DataFrame:
     v = F.col("v")
     route = F.col("route")
     pr_key = (norm(vget(v, "$.organization.login")).isNotNull()
@@ -184,14 +185,19 @@ def hook_outcomes(parsed: DataFrame) -> DataFrame:
               .when(route == "pull_request", "pull request without org, repository or number")
               .when(route == "jira", "issue without id or site")
               .otherwise("work item without id or account URL"))
-    return parsed.select("hook_id", "received_at", "route", outcome.alias("outcome"), reason.alias("reason"))
+    return parsed.withColumn("outcome", outcome).withColumn("reason", reason)
+
+
+def hook_outcomes(parsed: DataFrame) -> DataFrame:
+    """Ledger: every distinct hook with its route, outcome and reason."""
+    return (_with_outcome(parsed).select("hook_id", "received_at", "route", "outcome", "reason")
+            .dropDuplicates(["hook_id"]))
 
 
 def rejected_hooks(parsed: DataFrame) -> DataFrame:
     """Hooks that could not be applied, with their body, kept for replay."""
-    ledger = hook_outcomes(parsed).filter(F.col("outcome") == "rejected")
-    return ledger.join(parsed.select("hook_id", "message"), "hook_id").select(
-        "hook_id", "received_at", "route", "message", "reason")
+    rejected = _with_outcome(parsed).filter(F.col("outcome") == "rejected")
+    return rejected.select("hook_id", "received_at", "route", "message", "reason").dropDuplicates(["hook_id"])
 
 
 def land_hooks(raw_hooks: DataFrame) -> DataFrame:
@@ -207,15 +213,15 @@ def route_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shred_pr_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shred_pr(parse_hooks(RawTables(spark, tables_dir).raw_hooks))
+    return shred_pr(parse_hooks(RawTables(spark, tables_dir).raw_hooks)).dropDuplicates(["hook_id"])
 
 
 def shred_jira_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shred_jira(parse_hooks(RawTables(spark, tables_dir).raw_hooks))
+    return shred_jira(parse_hooks(RawTables(spark, tables_dir).raw_hooks)).dropDuplicates(["hook_id"])
 
 
 def shred_boards_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shred_boards(parse_hooks(RawTables(spark, tables_dir).raw_hooks))
+    return shred_boards(parse_hooks(RawTables(spark, tables_dir).raw_hooks)).dropDuplicates(["hook_id"])
 
 
 def hook_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -327,7 +327,7 @@ def backfill_prs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def admit_prs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return admit_prs(candidates_of(RawTables(spark, tables_dir)))
+    return admit_prs(candidates_of(RawTables(spark, tables_dir))).dropDuplicates(["source", "id"])
 
 
 def merge_pr_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,11 +18,9 @@ from forgepulse.sources.tables import RawTables
 def stage_hooks(raw: RawTables, store: TableStore, run_id: str) -> DataFrame:
     """Parse the queue once and keep the routed, shredded rows as a staged table."""
     parsed = hooks.parse_hooks(raw.raw_hooks).withColumn("message_sha", F.sha2("message", 256))
-    staged = parsed.select("hook_id", "received_at", "message", "message_sha", "route", "event",
-                           F.to_json("v").alias("body_json"))
+    staged = parsed.select("hook_id", "received_at", "message", "message_sha", "route", "event", "v")
     store.write("staged_hooks", staged, run_id, partition_by=["route"])
-    back = store.read("staged_hooks")
-    return back.withColumn("v", F.try_parse_json("body_json")).drop("body_json")
+    return store.read("staged_hooks")
 
 
 def ingest_hooks(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
