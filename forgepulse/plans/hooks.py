@@ -33,10 +33,12 @@ def _nonempty_string(v: Column, path: str) -> Column:
 
 def parse_hooks(raw_hooks: DataFrame) -> DataFrame:
     """Hooks with the parsed body ``v`` (null unless a JSON object), ``route`` and ``event``."""
-    hooks = raw_hooks
     text = F.trim(F.col("message"))
-    parsed = F.try_parse_json(text)
-    hooks = hooks.withColumn("v", F.when(text.startswith("{"), parsed))
+    parsed = F.when(text.startswith("{"), F.try_parse_json(text))
+    # The body comes out of a one-row generator: filters on route or fields cannot be pushed below it, so
+    # the optimizer never copies the parse into each predicate and every body is parsed exactly once.
+    hooks = raw_hooks.select("hook_id", "received_at", "message",
+                             F.inline(F.array(F.struct(parsed.alias("v")))))
     v = F.col("v")
     is_pr = (F.try_variant_get(v, "$.pull_request", "map<string,variant>").isNotNull()
              & (_vtype(v, "$.action") == "STRING"))
