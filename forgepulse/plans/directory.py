@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import (blank_null, email_domain, fold_domain, last_path_segment, norm,
                                           norm_or_null, trim_or_null, ts_lit, vget)
+from forgepulse.operators.json_parse import parse_once
 from forgepulse.operators.merge import patch_columns, pick_row
 from forgepulse.operators.report_date import resolve_as_of
 from forgepulse.sources.tables import RawTables
@@ -21,7 +22,6 @@ SITE_LIST = "array<struct<id string, url string, name string, scopes array<strin
 
 def normalize_profiles(sign_ins: DataFrame) -> DataFrame:
     """Every provider's profile mapped to one user shape; tokens are never read."""
-    v = F.try_parse_json(F.col("profile"))
     p = F.col("provider")
     gh, at, oi = p == "github", p == "atlassian", p == "oidc"
     ok = F.col("_v").isNotNull()
@@ -39,7 +39,7 @@ def normalize_profiles(sign_ins: DataFrame) -> DataFrame:
                  .when(at, vget(F.col("_v"), "$.displayName"))
                  .when(oi, vget(F.col("_v"), "$._json.username")))
     pid = F.when(at, F.trim(vget(F.col("_v"), "$.id"))).otherwise(vget(F.col("_v"), "$.id"))
-    return sign_ins.withColumn("_v", v).select(
+    return parse_once(sign_ins, "profile", "_v").select(
         "sign_in_id", "provider", "signed_in_at",
         F.when(ok, pid).alias("id"),
         F.when(ok, user_name).alias("user_name"),
@@ -95,7 +95,7 @@ def upsert_jira_accounts(profiles: DataFrame, sign_ins: DataFrame) -> DataFrame:
 
 def jira_sites(sign_ins: DataFrame) -> DataFrame:
     """Each Jira account's newest stored site list, one row per position; the first is the default."""
-    at = sign_ins.filter(F.col("provider") == "atlassian").withColumn("_v", F.try_parse_json("profile"))
+    at = parse_once(sign_ins.filter(F.col("provider") == "atlassian"), "profile", "_v")
     at = at.withColumn("account_id", F.trim(vget(F.col("_v"), "$.id"))).filter(F.col("account_id").isNotNull())
     at = at.withColumn("sites", F.try_variant_get(F.col("_v"), "$.accessibleResources", SITE_LIST))
     newest = pick_row(at, ["account_id"], [("signed_in_at", "desc"), ("sign_in_id", "desc")],
@@ -117,8 +117,9 @@ def assign_tenants(profiles: DataFrame, folds: dict[str, str] | None = None) ->
 
 def assign_git_orgs(org_grants: DataFrame) -> DataFrame:
     """Git org memberships from granted lists of ``{url, name}`` objects or bare names."""
-    v = F.try_parse_json("orgs_json")
-    elems = org_grants.withColumn("_a", F.try_variant_get(v, "$", "array<variant>")).filter(F.col("_a").isNotNull())
+    parsed = parse_once(org_grants, "orgs_json", "_j")
+    elems = parsed.withColumn("_a", F.try_variant_get(F.col("_j"), "$", "array<variant>")).filter(
+        F.col("_a").isNotNull())
     elems = elems.select("email", "granted_at", "grant_id", F.explode("_a").alias("e"))
     e = F.col("e")
     etype = F.schema_of_variant(e)

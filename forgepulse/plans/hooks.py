@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import blank_null, norm, parse_ts, trim_or_null, vget
+from forgepulse.functions.columns import blank_null, norm, parse_ts, vget
+from forgepulse.operators.json_parse import parse_once
 from forgepulse.sources.tables import RawTables
 
 JIRA_STORY_POINTS_FIELD = "customfield_10721"
@@ -34,11 +35,7 @@ def _nonempty_string(v: Column, path: str) -> Column:
 def parse_hooks(raw_hooks: DataFrame) -> DataFrame:
     """Hooks with the parsed body ``v`` (null unless a JSON object), ``route`` and ``event``."""
     text = F.trim(F.col("message"))
-    parsed = F.when(text.startswith("{"), F.try_parse_json(text))
-    # The body comes out of a one-row generator: filters on route or fields cannot be pushed below it, so
-    # the optimizer never copies the parse into each predicate and every body is parsed exactly once.
-    hooks = raw_hooks.select("hook_id", "received_at", "message",
-                             F.inline(F.array(F.struct(parsed.alias("v")))))
+    hooks = parse_once(raw_hooks.select("hook_id", "received_at", "message"), F.when(text.startswith("{"), text))
     v = F.col("v")
     is_pr = (F.try_variant_get(v, "$.pull_request", "map<string,variant>").isNotNull()
              & (_vtype(v, "$.action") == "STRING"))
