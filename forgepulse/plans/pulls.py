@@ -225,10 +225,18 @@ def pr_cycle_time_quantiles(oc: DataFrame, accuracy: int = 10_000) -> DataFrame:
                       F.col("_q")[1].cast("double").alias("p90_s"))
 
 
-def approx_active_developers(pr_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct developers per org and day, via HyperLogLog++ sketches."""
+def approx_active_developers(pr_events: DataFrame) -> DataFrame:
+    """Distinct active developers per org and day, over the whole history.
+
+    The count must be exact for small groups, which a HyperLogLog sketch
+    cannot promise (two logins may share a register). Counting the distinct
+    ``(org, day, login)`` triples instead costs no more: each map task first
+    combines its events down to those triples, whose number is bounded by
+    people x days rather than by events, and only they are shuffled.
+    """
     rows = pr_events.select("git_org", F.to_date("event_ts").alias("day"), "login")
-    return rows.groupBy("git_org", "day").agg(F.approx_count_distinct("login", rsd).alias("active"))
+    triples = rows.dropDuplicates(["git_org", "day", "login"])
+    return triples.groupBy("git_org", "day").agg(F.count("login").alias("active"))
 
 
 def _pr_list_order():
