@@ -1,4 +1,3 @@
--- include hooks
 jira AS (
     SELECT hook_id, received_at, json_extract_string(j, '$.webhookEvent') AS event,
            nullif(split_part(regexp_replace(json_extract_string(j, '$.issue.self'), '^https://', ''), '.', 1), '')

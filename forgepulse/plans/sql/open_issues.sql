@@ -1,4 +1,5 @@
 WITH
+-- include hooks
 -- include work_items
 done AS (SELECT 1)
 SELECT site, item_id, assignee_id, assignee, summary, status, created_at, updated_at

@@ -1,4 +1,5 @@
 WITH
+-- include hooks
 -- include work_items
 done AS (SELECT 1)
 SELECT site, project, status, count(*) AS issues, coalesce(sum(story_points), 0.0) AS points,
