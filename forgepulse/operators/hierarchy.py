@@ -14,25 +14,16 @@ from pyspark.sql import functions as F
 
 from forgepulse.sources.store import ensure_checkpoint_dir
 
-CHECKPOINT_EVERY = 1
-
-
-def _cut(df: DataFrame, level: int) -> DataFrame:
-    if level % CHECKPOINT_EVERY == 0:
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df.persist()
+def _cut(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _collect_levels(levels: list[DataFrame]) -> DataFrame:
-    """Union of all levels, written once to the shared folder; the persisted levels are then released."""
+    """Union of all levels; each is a checkpoint, so the union's lineage is flat."""
     out = levels[0]
     for df in levels[1:]:
         out = out.unionByName(df)
-    ensure_checkpoint_dir(out.sparkSession)
-    out = out.checkpoint(eager=True)
-    for df in levels:
-        df.unpersist()
     return out
 
 
@@ -48,18 +39,17 @@ def descend_from_root(nodes: DataFrame, root_key: int = 1) -> DataFrame:
     frontier = base.filter(F.col("key") == root_key).select(
         "tenant", "key", F.lit(0).alias("depth"), F.array(F.col("key")).alias("path"),
         F.lit(None).cast("string").alias("manager"),
-        F.col("userid").alias("_carry")).persist()
+        F.col("userid").alias("_carry"))
+    frontier = _cut(frontier)
     children = base.filter(F.col("key") != root_key)
     levels = [frontier]
-    level = 0
     while True:
-        level += 1
         up = frontier.select("tenant", F.col("key").alias("parent"), F.col("depth").alias("_d"),
                              F.col("path").alias("_p"), F.col("_carry").alias("_m"))
         nxt = children.join(up, ["tenant", "parent"]).select(
             "tenant", "key", (F.col("_d") + 1).alias("depth"), F.concat("_p", F.array("key")).alias("path"),
             F.col("_m").alias("manager"), F.coalesce("userid", "_m").alias("_carry"))
-        nxt = _cut(nxt, level)
+        nxt = _cut(nxt)
         if nxt.isEmpty():
             break
         levels.append(nxt)
@@ -78,16 +68,15 @@ def ancestor_closure(edges: DataFrame) -> DataFrame:
     links = edges.filter(F.col("manager").isNotNull() & (F.col("manager") != F.col("employee"))).select(
         "tenant", "employee", "manager").persist()
     frontier = links.select("tenant", F.col("employee").alias("descendant"), F.col("manager").alias("ancestor"),
-                            F.lit(1).alias("depth"), F.array("employee", "manager").alias("_seen")).persist()
+                            F.lit(1).alias("depth"), F.array("employee", "manager").alias("_seen"))
+    frontier = _cut(frontier)
     levels = [frontier]
-    level = 0
     while True:
-        level += 1
         step = links.select("tenant", F.col("employee").alias("ancestor"), F.col("manager").alias("_next"))
         nxt = frontier.join(step, ["tenant", "ancestor"]).filter(~F.array_contains("_seen", F.col("_next")))
         nxt = nxt.select("tenant", "descendant", F.col("_next").alias("ancestor"), (F.col("depth") + 1).alias("depth"),
                          F.concat("_seen", F.array("_next")).alias("_seen"))
-        nxt = _cut(nxt, level)
+        nxt = _cut(nxt)
         if nxt.isEmpty():
             break
         levels.append(nxt)
