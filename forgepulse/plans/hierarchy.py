@@ -62,7 +62,8 @@ def org_tree(nodes: DataFrame, walk: DataFrame) -> DataFrame:
     reach = nodes.filter("reachable")
     kids = reach.filter(F.col("key") != ROOT_KEY).groupBy("tenant", "parent").agg(
         F.sort_array(F.collect_list(F.struct("pos", "key"))).alias("_kids"))
-    kids = kids.select("tenant", F.col("parent").alias("key"), F.transform("_kids", lambda s: s["key"]).alias("children"))
+    kids = kids.select("tenant", F.col("parent").alias("key"),
+                       F.transform("_kids", lambda s: s["key"]).alias("children"))
     out = reach.join(walk.select("tenant", "key", "depth", "path"), ["tenant", "key"]).join(
         kids, ["tenant", "key"], "left")
     return out.select("tenant", "key", F.col("name").alias("label"), F.col("userid").alias("data"),

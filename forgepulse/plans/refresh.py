@@ -59,17 +59,15 @@ def refresh_all(spark: SparkSession, tables_dir: str, store: TableStore | None =
     counts: list[tuple[str, int]] = []
 
     def put(name: str, df: DataFrame, parts=None, rejects: DataFrame | None = None) -> DataFrame:
-        store.write(name, df, run_id, partition_by=parts)
+        counts.append((name, store.write(name, df, run_id, partition_by=parts)))
         table = store.read(name)
-        counts.append((name, table.count()))
         if rejects is not None:
             store.write(f"{name}_rejects", rejects, run_id)
         return table
 
     hook_tables = ingest_hooks(spark, tables_dir, store, run_id)
     counts.append(("ingest_hooks", hook_tables["hook_ledger"].count()))
-    pr_events = hook_tables["pr_events"].drop("event_date")
-    counts.append(("merge_pr_events", pr_events.count()))
+    counts.append(("merge_pr_events", hook_tables["pr_events"].count()))
     api = raw.api_responses
     repos = put("ingest_repos", ingest.ingest_repos(api), rejects=ingest.ingest_status_log(api))
     put("ingest_developers", ingest.ingest_developers(api))

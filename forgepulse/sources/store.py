@@ -57,8 +57,8 @@ class TableStore:
             return None
 
     def write(self, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None,
-              row_count: int | None = None) -> str:
-        """Write ``df`` as version ``run_id`` of ``table`` and commit it."""
+              row_count: int | None = None) -> int:
+        """Write ``df`` as version ``run_id`` of ``table``, commit it and return its row count."""
         path = f"{self.root}/{table}/v={run_id}"
         writer = df.write.mode("overwrite")
         if partition_by:
@@ -69,7 +69,7 @@ class TableStore:
         commit = self.spark.createDataFrame(
             [(table, run_id, path, int(count), _dt.datetime.now(_dt.timezone.utc))], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        return path
+        return int(count)
 
     def current_path(self, table: str) -> str | None:
         commits = self._commits()

@@ -33,7 +33,8 @@ def test_scorecard(spark):
     pkg = json.dumps({"scripts": {"lint": "eslint .", "test": "", "prettier": 3}})
     travis = "install:\n  - npm ci\n  - ng lint\nscript:\n  - npm run test\n  - codecov\n"
     api = spark.createDataFrame([
-        _file(1, "a", "CODEOWNERS", "* @team"), _file(2, "a", "package.json", pkg), _file(3, "a", ".travis.yml", travis),
+        _file(1, "a", "CODEOWNERS", "* @team"), _file(2, "a", "package.json", pkg),
+        _file(3, "a", ".travis.yml", travis),
         _prot(4, "a", 200),
         _file(5, "b", "package.json", "{not json"), _file(6, "b", ".travis.yml", "script: [unclosed"),
         _prot(7, "b", 404, "Branch not protected"), _file(8, "b", "CODEOWNERS", "", status=404),
