@@ -1,8 +1,8 @@
 """Daily opened and closed pull-request counts per Git org, kept fresh from
 the hook stream with an event-time watermark.
 
-Events are deduplicated within the watermark (a redelivered or replayed hook
-counts once) and counted in one-day tumbling windows. The query runs in
+Events are deduplicated within the watermark (a copy, redelivery or replay
+of a hook counts once) and counted in one-day tumbling windows. The query runs in
 update mode and each micro-batch writes the counts it changed to its own
 folder; the newest row per (org, day, state) is the current count. Rows that
 arrive behind the watermark are left to the batch ``daily_pr_activity`` job.
@@ -22,14 +22,16 @@ OUTPUT_SCHEMA = "git_org string, day date, state string, ctr bigint, batch_id lo
 
 
 def daily_activity_stream(source: DataFrame, watermark: str = "3 days") -> DataFrame:
-    parsed = hooks.parse_hooks(source)
-    pr = hooks.shred_pr(parsed)
+    parsed = hooks.parse_hooks(source).withColumn("message_sha", F.sha2("message", 256))
+    pr = hooks.shred_pr(parsed, carry=("message_sha",))
     pr = pr.filter(pulls.admitted("login", "state") & F.col("action").isin("opened", "closed"))
     pr = pr.withColumn("event_ts", F.when(F.col("action") == "opened", F.col("created_at"))
                        .otherwise(F.col("received_at")))
     pr = pr.dropna(subset=["git_org", "repo", "pr_number", "event_ts"])
-    pr = pr.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(
-        ["git_org", "repo", "pr_number", "action", "event_ts"])
+    # A redelivered body (new hook id, later receipt) counts once, as in the batch merge; then each event once.
+    pr = (pr.withWatermark("event_ts", watermark)
+          .dropDuplicatesWithinWatermark(["message_sha"])
+          .dropDuplicatesWithinWatermark(["git_org", "repo", "pr_number", "action", "event_ts"]))
     counts = pr.groupBy(F.window("event_ts", "1 day"), "git_org", "action").agg(F.count(F.lit(1)).alias("ctr"))
     return counts.select("git_org", F.to_date(F.col("window.start")).alias("day"),
                          F.when(F.col("action") == "opened", "open").otherwise("closed").alias("state"), "ctr")

@@ -46,3 +46,29 @@ def test_stream_equals_batch_after_restart(spark):
     assert rows(hooks.hook_outcomes(parsed), ["hook_id"]) == ledger
     rejects = rows(hook_stream.stream_rejects(spark, folder))
     assert [r["message"] for r in rejects] == ["{truncated"]
+
+
+def _pr(action, number, created, login="dev"):
+    # Invented pull-request webhook body.
+    return json.dumps({"action": action, "number": number, "organization": {"login": "Org"},
+                       "pull_request": {"state": "open" if action == "opened" else "closed", "created_at": created,
+                                        "user": {"login": login}, "base": {"repo": {"name": "app"}}}})
+
+
+def test_daily_activity_stream_counts_each_event_once(spark):
+    from forgepulse.streaming import daily_activity
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    closed = _pr("closed", 1, "2026-03-01T00:00:00Z")
+    data = [
+        (1, datetime(2026, 3, 1, 1), _pr("opened", 1, "2026-03-01T00:00:00Z")),
+        (2, datetime(2026, 3, 1, 2), _pr("opened", 2, "2026-03-01T01:00:00Z")),
+        (3, datetime(2026, 3, 1, 5), closed),
+        (4, datetime(2026, 3, 1, 9), closed),
+        (5, datetime(2026, 3, 2, 3), _pr("opened", 3, "2026-03-02T02:00:00Z", login="greenkeeper[bot]")),
+    ]
+    spark.createDataFrame(data, "hook_id bigint, received_at timestamp, message string").coalesce(1).write.parquet(
+        os.path.join(folder, "raw_hooks.parquet"))
+    out = {(r["git_org"], str(r["day"]), r["state"]): r["ctr"]
+           for r in daily_activity.stream_daily_activity(spark, folder).collect()}
+    assert out == {("org", "2026-03-01", "open"): 2, ("org", "2026-03-01", "closed"): 1}
