@@ -89,6 +89,15 @@ def split_people(text: ColumnOrName) -> Column:
     return F.array_distinct(F.filter(parts, lambda x: x != ""))
 
 
+# Characters kept by the legacy issue-text cleaner: ASCII letters, digits, space and $@#!&*"':,/_.\[]{}-
+KEPT_TEXT_CHARACTERS = r"""A-Za-z0-9 $@#!&*"':,/_.\[\]{}\-"""
+
+
+def sanitize_text(c: ColumnOrName) -> Column:
+    """Delete every character outside ``KEPT_TEXT_CHARACTERS`` (applied to text fields, never to whole payloads)."""
+    return F.regexp_replace(col(c), f"[^{KEPT_TEXT_CHARACTERS}]", "")
+
+
 def base64_text(c: ColumnOrName) -> Column:
     """Line-wrapped base64 content to UTF-8 text; null when it does not decode."""
     cleaned = F.regexp_replace(col(c), r"\s", "")

@@ -89,6 +89,14 @@ def replace_edges(current_edges: DataFrame, new_edges: DataFrame, changed_tenant
     return kept.unionByName(new_edges.select("tenant", "employee", "manager"))
 
 
+def changed_tenants(previous_charts: DataFrame, current_charts: DataFrame) -> DataFrame:
+    """Tenants whose current chart differs from the previous version, appeared, or disappeared."""
+    prev = previous_charts.select("tenant", F.col("chart_json").alias("_prev"))
+    cur = current_charts.select("tenant", F.col("chart_json").alias("_cur"))
+    both = prev.join(cur, "tenant", "full_outer")
+    return both.filter(~F.col("_prev").eqNullSafe(F.col("_cur"))).select("tenant")
+
+
 def reports_to(edges: DataFrame) -> DataFrame:
     return ancestor_closure(edges)
 

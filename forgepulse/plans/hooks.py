@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import blank_null, norm, parse_ts, vget
+from forgepulse.functions.columns import blank_null, norm, parse_ts, sanitize_text, vget
 from forgepulse.operators.json_parse import parse_once
 from forgepulse.sources.tables import RawTables
 
@@ -92,8 +92,17 @@ def jira_site(self_url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def shred_jira(parsed: DataFrame, story_points_field: str = JIRA_STORY_POINTS_FIELD) -> DataFrame:
-    """Jira issue webhooks as work-item change rows."""
+JIRA_TEXT_FIELDS = ("title", "summary", "priority", "status", "issue_type", "project", "assignee", "reporter")
+
+
+def shred_jira(parsed: DataFrame, story_points_field: str = JIRA_STORY_POINTS_FIELD,
+               sanitize: bool = False) -> DataFrame:
+    """Jira issue webhooks as work-item change rows.
+
+    The payload is always parsed first; ``sanitize=True`` additionally strips
+    characters outside the legacy kept set from the free-text fields only, so
+    URLs, ids and time offsets are never damaged.
+    """
     v = F.col("v")
     f = "$.issue.fields"
     summary = vget(v, f"{f}.summary")
@@ -101,7 +110,7 @@ def shred_jira(parsed: DataFrame, story_points_field: str = JIRA_STORY_POINTS_FI
     points = F.when(points_type.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STRING")
                     | points_type.startswith("DECIMAL"),
                     F.try_variant_get(v, f"{f}.{story_points_field}", "double"))
-    return parsed.filter(F.col("route") == "jira").select(
+    rows = parsed.filter(F.col("route") == "jira").select(
         "hook_id", "received_at",
         vget(v, "$.webhookEvent").alias("event"),
         jira_site(vget(v, "$.issue.self")).alias("site"),
@@ -122,6 +131,9 @@ def shred_jira(parsed: DataFrame, story_points_field: str = JIRA_STORY_POINTS_FI
         parse_ts(vget(v, f"{f}.created")).alias("created_at"),
         parse_ts(vget(v, f"{f}.updated")).alias("updated_at"),
     )
+    if sanitize:
+        rows = rows.select(*[sanitize_text(c).alias(c) if c in JIRA_TEXT_FIELDS else F.col(c) for c in rows.columns])
+    return rows
 
 
 def boards_site(base_url: Column) -> Column:

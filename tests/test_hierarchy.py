@@ -67,3 +67,22 @@ def test_only_admin_saves_become_current(spark):
     out = {r["tenant"]: r for r in rows(hierarchy.current_org_charts(charts, held))}
     assert out["t"]["saved_by"] == "Admin@X" and out["t"]["node_count"] == 0
     assert out["u"]["node_count"] is None
+
+
+def test_edges_of_changed_tenants_are_replaced(spark):
+    old_charts = _charts(spark, [("t", [node(1, None, "a@x"), node(2, 1, "b@x")]),
+                                 ("u", [node(1, None, "r@u"), node(2, 1, "s@u")]),
+                                 ("w", [node(1, None, "z@w"), node(2, 1, "y@w")])])
+    new_charts = _charts(spark, [("t", [node(1, None, "a@x"), node(2, 1, "b@x")]),
+                                 ("u", [node(1, None, "r@u"), node(3, 1, "q@u")]),
+                                 ("w", [])])
+    old_nodes, old_walk = hierarchy.org_nodes(old_charts)
+    old_edges = hierarchy.org_edges(old_nodes, old_walk)
+    nodes, walk = hierarchy.org_nodes(new_charts)
+    changed = hierarchy.changed_tenants(old_charts, new_charts)
+    assert {r["tenant"] for r in changed.collect()} == {"u", "w"}
+    fresh = hierarchy.org_edges(nodes, walk)
+    replaced = hierarchy.replace_edges(old_edges, fresh.join(changed, "tenant", "left_semi"), changed)
+    key = ["tenant", "employee"]
+    assert rows(replaced, key) == rows(fresh, key)
+    assert {r["tenant"] for r in replaced.collect()} == {"t", "u"}

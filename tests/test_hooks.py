@@ -129,3 +129,16 @@ def test_ledger_outcomes(spark):
     assert out[0]["reason"] is None and all(r["reason"] for r in out[1:])
     rejects = hooks.rejected_hooks(hooks.parse_hooks(_raw(spark, bodies)))
     assert sorted(r["hook_id"] for r in rejects.collect()) == [3, 4]
+
+
+def test_sanitize_only_touches_text_fields(spark):
+    body = {"webhookEvent": "jira:issue_updated",
+            "issue": {"id": "1", "self": "https://s.t.example/x?a=b",
+                      "fields": {"summary": "Fix ✓ naïve = 50% {ok} [x] $5 @me #1 a-b", "updated": "2026-03-01T00:00:00+0530",
+                                 "assignee": {"accountId": "id=1", "displayName": "Zoë"}}}}
+    parsed = hooks.parse_hooks(_raw(spark, [json.dumps(body)]))
+    r = rows(hooks.shred_jira(parsed, sanitize=True))[0]
+    assert r["summary"] == "Fix  nave  50 {ok} [x] $5 @me #1 a-b"
+    assert r["assignee"] == "Zo" and r["assignee_id"] == "id=1"
+    assert r["updated_at"] == datetime(2026, 2, 28, 18, 30)
+    assert rows(hooks.shred_jira(parsed))[0]["summary"].startswith("Fix ✓ naïve")
