@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 from collections import Counter
 from decimal import Decimal
@@ -22,7 +23,20 @@ def duck(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
+def _json_or_text(v: str):
+    """JSON text compares as JSON (key order and spacing free); other text as is."""
+    stripped = v.strip()
+    if stripped[:1] in ("{", "[") and stripped[-1:] in ("}", "]"):
+        try:
+            return ("json", _norm(json.loads(stripped)))
+        except ValueError:
+            return v
+    return v
+
+
 def _norm(v):
+    if isinstance(v, str):
+        return _json_or_text(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
