@@ -1,4 +1,5 @@
-"""Approximate cycle-time quantiles stay within the promised rank band of the exact sorted durations."""
+"""Brute-force checks on the real tables: approximate quantiles stay within their rank band, and the
+paged query's pages cover the ordered table exactly once."""
 
 from collections import defaultdict
 
@@ -25,3 +26,28 @@ def test_quantiles_within_rank_band(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(values) if v == est]
             assert ranks, (r, "estimate is not an actual duration")
             assert any(abs(k - q * n) <= band for k in ranks), (r, q, est, values)
+
+
+def test_pages_cover_the_ordered_table_exactly_once(spark, sf001):
+    import json as _json
+
+    events = pulls.pr_events_of(RawTables(spark, sf001))
+    total = events.count()
+    size = 250
+    seen = []
+    page = 1
+    while True:
+        rows_ = pulls.paged_pr_events(events, page, size).orderBy("row_number").collect()
+        if not rows_:
+            break
+        first = (page - 1) * size + 1
+        assert [r["row_number"] for r in rows_] == list(range(first, first + len(rows_)))
+        seen.extend(_json.loads(r["row_json"]) for r in rows_)
+        page += 1
+    assert len(seen) == total
+    keys = [(r["event_ts"], r["git_org"], r["repo"], r["pr_number"], r["action"]) for r in seen]
+    assert len(set(keys)) == total
+    ordered = sorted(seen, key=lambda r: (r["git_org"], r["repo"], r["pr_number"], r["action"]))
+    ordered.sort(key=lambda r: r["event_ts"], reverse=True)
+    assert [(r["event_ts"], r["git_org"], r["repo"], r["pr_number"], r["action"]) for r in ordered] == [
+        (r["event_ts"], r["git_org"], r["repo"], r["pr_number"], r["action"]) for r in seen]
