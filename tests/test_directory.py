@@ -18,8 +18,8 @@ def _sign_ins(spark, data):
 PROFILES = [
     ("github", json.dumps({"id": "1", "username": "dev1", "displayName": "Dev One", "profileUrl": "https://p/1",
                            "emails": [{"value": " Dev1@Corp.Example "}], "photos": [{"value": "ph1"}]})),
-    ("github", json.dumps({"id": "1", "username": "dev1", "displayName": None, "emails": [{"value": "dev1@corp.example"}],
-                           "photos": []})),
+    ("github", json.dumps({"id": "1", "username": "dev1", "displayName": None,
+                           "emails": [{"value": "dev1@corp.example"}], "photos": []})),
     ("github", json.dumps({"id": "2", "username": "nomail", "emails": [], "photos": []})),
     ("oidc", json.dumps({"id": "x", "displayName": "Old Name", "_json": {"username": "Ann@Quarry-Old.Example"}})),
     ("atlassian", json.dumps({"id": "acc-9 ", "displayName": "Jira Ann", "email": "ann@corp.example", "photo": None,
@@ -36,7 +36,8 @@ def test_profiles_and_users(spark):
     assert prof[3]["email"] == "ann@quarry-old.example" and prof[3]["photo"] == ""
     assert prof[4]["id"] == "acc-9" and prof[4]["user_name"] == "Jira Ann"
     assert prof[5]["email"] is None and prof[5]["id"] is None
-    users = {r["email"]: r for r in rows(directory.upsert_users(directory.normalize_profiles(_sign_ins(spark, PROFILES))))}
+    profiles = directory.normalize_profiles(_sign_ins(spark, PROFILES))
+    users = {r["email"]: r for r in rows(directory.upsert_users(profiles))}
     # The newer sign-in had no display name or photo, so the earlier values survive.
     assert users["dev1@corp.example"]["display_name"] == "Dev One"
     assert users["dev1@corp.example"]["photo"] == "ph1"

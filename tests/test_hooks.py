@@ -134,7 +134,8 @@ def test_ledger_outcomes(spark):
 def test_sanitize_only_touches_text_fields(spark):
     body = {"webhookEvent": "jira:issue_updated",
             "issue": {"id": "1", "self": "https://s.t.example/x?a=b",
-                      "fields": {"summary": "Fix ✓ naïve = 50% {ok} [x] $5 @me #1 a-b", "updated": "2026-03-01T00:00:00+0530",
+                      "fields": {"summary": "Fix ✓ naïve = 50% {ok} [x] $5 @me #1 a-b",
+                                 "updated": "2026-03-01T00:00:00+0530",
                                  "assignee": {"accountId": "id=1", "displayName": "Zoë"}}}}
     parsed = hooks.parse_hooks(_raw(spark, [json.dumps(body)]))
     r = rows(hooks.shred_jira(parsed, sanitize=True))[0]
