@@ -14,7 +14,7 @@ from forgepulse.llm.common import read_table, staged
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that do not read as toxic, judged by what the labelled ones teach."""
-    model = toxicity.fit_toxicity(queries.labelled(spark, tables_dir, "toxic", docs))
+    model = toxicity.fit_toxicity(docs, queries.labels_of(spark, tables_dir, "toxic"))
     return toxicity.reject_toxic(docs, model)
 
 

@@ -70,3 +70,22 @@ def split_words(text: bytes) -> list[bytes]:
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                 schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, salt: str) -> tuple[DataFrame, dict[int, int]]:
+    """Staged ``id, text, label`` of about ``per_class`` labelled documents of each class, and all labels' counts.
+
+    ``labels`` has ``doc_id, label``; only 0 and 1 count. The rows are chosen by
+    hash from the labels alone, which bounds them, so they are broadcast and
+    texts are not shuffled. ``id`` is a hash of the text; repeated texts count once.
+    """
+    usable = labels.filter(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).select(
+        "doc_id", F.col("label").cast("int").alias("label"))
+    totals = {r["label"]: r["n"] for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    share = F.when(F.col("label") == 1, per_class / max(1, totals.get(1, 0))).otherwise(
+        per_class / max(1, totals.get(0, 0)))
+    place = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(salt)), F.lit(1_000_000)) / 1e6
+    chosen = F.broadcast(usable.filter(place < share))
+    found = docs.select("doc_id", "text").join(chosen, "doc_id").filter(F.col("text").isNotNull()).select(
+        F.xxhash64("text").alias("id"), text_bytes().alias("text"), "label")
+    return staged(found.dropDuplicates(["id"]), f"{salt}-examples"), totals

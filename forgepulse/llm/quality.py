@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import map_batches, staged, text_bytes
+from forgepulse.llm.common import labelled_sample, map_batches, staged, text_bytes
 from forgepulse.llm.toxicity import fit_logistic
 
 EXAMPLES_PER_CLASS = 8000
@@ -68,17 +68,17 @@ def _measured(texts: list[bytes]) -> np.ndarray:
     return np.array([measures(t) for t in texts], dtype=float).reshape(-1, MEASURES)
 
 
-def fit_quality(examples: DataFrame) -> QualityModel:
-    """Learn from ``examples`` (``doc_id, text, label``; 1 is good, 0 is not, other labels are left out)."""
-    usable = examples.filter(F.col("label").isin(0, 1))
-    totals = {r["label"]: r["n"] for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from the documents (``doc_id, text``) that ``labels`` (``doc_id, label``) marks 1 (good) or 0.
+
+    Without examples of both classes the evidence is the share of good labels.
+    """
+    sample, totals = labelled_sample(docs, labels, EXAMPLES_PER_CLASS, "quality")
     counted = sum(totals.values())
     base = totals.get(1, 0) / counted if counted else 0.5
     none = np.ones(MEASURES)
     if len(totals) < 2:
         return QualityModel(none, none, None, min(max(base, 0.01), 0.99))
-    share = F.when(F.col("label") == 1, EXAMPLES_PER_CLASS / totals[1]).otherwise(EXAMPLES_PER_CLASS / totals[0])
-    place = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("quality")), F.lit(1_000_000)) / 1e6
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,8 +86,9 @@ def fit_quality(examples: DataFrame) -> QualityModel:
             yield pa.RecordBatch.from_arrays([pa.array(rows.tolist(), pa.list_(pa.float64())), batch.column(1)],
                                              ["x", "label"])
 
-    sample = usable.filter(place < share).select(text_bytes().alias("text"), F.col("label").cast("int").alias("label"))
-    rows = map_batches(sample, measure, "x array<double>, label int").collect()
+    rows = map_batches(sample.select("text", "label"), measure, "x array<double>, label int").collect()
+    if len({r["label"] for r in rows}) < 2:
+        return QualityModel(none, none, None, min(max(base, 0.01), 0.99))
     x, y = np.array([r["x"] for r in rows]).reshape(-1, MEASURES), np.array([r["label"] for r in rows], dtype=float)
     mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-3)
     return QualityModel(mean, scale, fit_logistic((x - mean) / scale, y, ridge=0.1), base)

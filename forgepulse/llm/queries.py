@@ -25,18 +25,17 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def labelled(spark: SparkSession, tables_dir: str, label: str, docs: DataFrame | None = None) -> DataFrame:
-    """``doc_id, text, label`` of the documents that ``labels`` covers."""
-    docs = read_table(spark, tables_dir, "documents") if docs is None else docs
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+def labels_of(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """``doc_id, label`` from one column of ``labels``."""
+    return read_table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out from learning."""
     held_out = fold(F.col("doc_id")) == 0
-    model = toxicity.fit_toxicity(labelled(spark, tables_dir, "toxic").filter(~held_out))
-    scores = toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), model)
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.fit_toxicity(docs, labels_of(spark, tables_dir, "toxic").filter(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
@@ -81,8 +80,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document from its text and its source's record; a fifth of the labels is held out."""
     held_out = fold(F.col("doc_id")) == 0
-    model = quality.fit_quality(labelled(spark, tables_dir, "quality").filter(~held_out))
-    return quality.score_quality(read_table(spark, tables_dir, "documents"), model)
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality.fit_quality(docs, labels_of(spark, tables_dir, "quality").filter(~held_out))
+    return quality.score_quality(docs, model)
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

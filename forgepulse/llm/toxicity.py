@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import map_batches, split_words, staged, text_bytes
+from forgepulse.llm.common import labelled_sample, map_batches, split_words, text_bytes
 
 EXAMPLES_PER_CLASS = 8000
 TOXIC_DICTIONARY_BYTES = 4096
@@ -160,22 +160,15 @@ def _dictionaries(examples: DataFrame) -> tuple[bytes, bytes] | None:
     return (train_content(grouped[0], TOXIC_DICTIONARY_BYTES), train_content(grouped[1], ORDINARY_DICTIONARY_BYTES))
 
 
-def fit_toxicity(examples: DataFrame) -> ToxicityModel:
-    """Learn from ``examples`` (``doc_id, text, label`` with label 0 or 1; other labels are left out).
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the documents (``doc_id, text``) that ``labels`` (``doc_id, label``) marks 1 or 0.
 
-    Repeated texts count once. Without examples of both classes every score is
-    the share of toxic examples (0 without any).
+    Without examples of both classes every score is the share of toxic labels
+    (0 without any).
     """
-    usable = examples.filter(F.col("label").isin(0, 1) & F.col("text").isNotNull())
-    totals = {r["label"]: r["n"] for r in usable.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    sample, totals = labelled_sample(docs, labels, EXAMPLES_PER_CLASS, "toxicity")
     counted = sum(totals.values())
     base = totals.get(1, 0) / counted if counted else 0.0
-    share = F.when(F.col("label") == 1, EXAMPLES_PER_CLASS / max(1, totals.get(1, 0))).otherwise(
-        EXAMPLES_PER_CLASS / max(1, totals.get(0, 0)))
-    place = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("example")), F.lit(1_000_000)) / 1e6
-    sample = staged(usable.filter(place < share).select(
-        F.xxhash64("text").alias("id"), text_bytes().alias("text"), F.col("label").cast("int").alias("label"))
-        .dropDuplicates(["id"]), "toxicity-examples")
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

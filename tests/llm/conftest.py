@@ -1,0 +1,13 @@
+import tempfile
+
+import pytest
+
+from forgepulse.session import build_session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = build_session("local[4]", shuffle_partitions=4, extra={"spark.checkpoint.dir": shared})
+    session.sparkContext.setLogLevel("ERROR")
+    return session
