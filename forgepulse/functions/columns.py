@@ -64,8 +64,8 @@ def log_message(c: ColumnOrName) -> Column:
 
 
 def last_path_segment(url: ColumnOrName) -> Column:
-    """Last non-empty ``/`` segment of a URL, ignoring a query string; null when none."""
-    path = F.regexp_replace(col(url), r"[?#].*$", "")
+    """Last non-empty ``/`` segment of a URL's path, ignoring a query string; null when none."""
+    path = F.regexp_replace(col(url), r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*|[?#].*$", "")
     seg = F.regexp_extract(path, r"([^/]+)/*$", 1)
     return F.when(seg != "", seg)
 
@@ -90,7 +90,7 @@ def split_people(text: ColumnOrName) -> Column:
 
 
 # Characters kept by the legacy issue-text cleaner: ASCII letters, digits, space and $@#!&*"':,/_.\[]{}-
-KEPT_TEXT_CHARACTERS = r"""A-Za-z0-9 $@#!&*"':,/_.\[\]{}\-"""
+KEPT_TEXT_CHARACTERS = r"""A-Za-z0-9 $@#!&*"':,/_.\\\[\]{}\-"""
 
 
 def sanitize_text(c: ColumnOrName) -> Column:

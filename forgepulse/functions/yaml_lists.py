@@ -34,7 +34,7 @@ def read_ci_lists(text: str | None) -> dict | None:
 
     try:
         doc = yaml.safe_load(text)
-    except yaml.YAMLError:
+    except (yaml.YAMLError, ValueError, RecursionError):  # also impossible dates and bottomless nesting
         return {"valid": False, "install": None, "script": None}
     if not isinstance(doc, dict):
         return {"valid": True, "install": None, "script": None}

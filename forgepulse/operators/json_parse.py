@@ -6,13 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse_once(df: DataFrame, text: str | Column, name: str = "v") -> DataFrame:
-    """Add ``name``, the text parsed to a VARIANT (null when it is not valid JSON).
+def json_object_text(text: str | Column) -> Column:
+    """The trimmed text if it looks like one JSON object, else null; any JSON white space may surround it."""
+    bare = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\r\n"))
+    return F.when(bare.startswith("{") & bare.endswith("}"), bare)
+
+
+def parse_object(text: str | Column) -> Column:
+    """One JSON object as a VARIANT; null for anything else, also for an object with more text behind it.
+
+    The parser stops after the first value, so the text is parsed as the only element of an array.
+    """
+    listed = F.concat(F.lit("["), json_object_text(text), F.lit("]"))
+    return F.try_variant_get(F.try_parse_json(listed), "$[0]", "variant")
+
+
+def parse_once(df: DataFrame, text: str | Column, name: str = "v", objects_only: bool = False) -> DataFrame:
+    """Add ``name``, the text parsed to a VARIANT.
+
+    It is null when the text is not valid JSON or, with ``objects_only``, not one object.
 
     The value comes out of a one-row generator. Catalyst does not push
     filters below a generator, so a later ``filter`` on fields of the parsed
     value never copies the parse into the predicate: each text is parsed
     exactly once however many fields are read from it.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    return df.select("*", F.inline(F.array(F.struct(F.try_parse_json(text).alias(name)))))
+    value = parse_object(text) if objects_only else F.try_parse_json(text)
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))

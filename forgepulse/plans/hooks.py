@@ -34,8 +34,8 @@ def _nonempty_string(v: Column, path: str) -> Column:
 
 def parse_hooks(raw_hooks: DataFrame) -> DataFrame:
     """Hooks with the parsed body ``v`` (null unless a JSON object), ``route`` and ``event``."""
-    text = F.trim(F.col("message"))
-    hooks = parse_once(raw_hooks.select("hook_id", "received_at", "message"), F.when(text.startswith("{"), text))
+    hooks = parse_once(raw_hooks.select("hook_id", "received_at", "message"), "message",
+                       objects_only=True)
     v = F.col("v")
     is_pr = (F.try_variant_get(v, "$.pull_request", "map<string,variant>").isNotNull()
              & (_vtype(v, "$.action") == "STRING"))
@@ -146,7 +146,7 @@ def shred_boards(parsed: DataFrame) -> DataFrame:
     """Boards work-item webhooks: full rows for creations, sparse rows otherwise."""
     v = F.col("v")
     fields = "$.resource.fields"
-    created = F.col("event") == "workitem.created"
+    created = F.col("event").eqNullSafe("workitem.created")
 
     def field(name: str) -> Column:
         return F.when(created, vget(v, f'{fields}["{name}"]'))
@@ -170,7 +170,7 @@ def shred_boards(parsed: DataFrame) -> DataFrame:
         field("System.CreatedBy").alias("reporter"),
         F.when(created, parse_ts(vget(v, f'{fields}["System.CreatedDate"]'))).alias("created_at"),
         F.when(~created, parse_ts(vget(v, "$.resource.revisedDate"))).alias("updated_at"),
-        F.when(~created, F.col("event") == "workitem.deleted").alias("is_deleted"),
+        F.when(~created, F.col("event").eqNullSafe("workitem.deleted")).alias("is_deleted"),
     )
 
 

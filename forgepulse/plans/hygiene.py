@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import base64_text, norm
 from forgepulse.functions.yaml_lists import ci_lists
+from forgepulse.operators.json_parse import parse_object
 from forgepulse.operators.merge import pick_row
 from forgepulse.plans import ingest
 from forgepulse.sources.tables import RawTables
@@ -72,9 +73,7 @@ def _script_set(scripts: Column, name: str) -> Column:
 
 def hygiene_package(api: DataFrame, repos: DataFrame) -> DataFrame:
     ans = file_answers(api, repos, "package.json")
-    text = F.trim(F.col("text"))
-    doc = F.when(text.startswith("{"), F.try_parse_json(text))
-    ans = ans.withColumn("_doc", doc)
+    ans = ans.withColumn("_doc", parse_object("text"))
     scripts_obj = F.try_variant_get(F.col("_doc"), "$.scripts", "map<string,variant>").isNotNull()
     ans = ans.withColumn("_has_scripts", scripts_obj).withColumn(
         "_scripts", F.when(scripts_obj, F.try_variant_get(F.col("_doc"), "$.scripts", "variant")))

@@ -74,19 +74,25 @@ def pr_candidates(hook_rows: DataFrame, backfill_rows: DataFrame) -> DataFrame:
         "received_at", F.lit(None).cast("timestamp").alias("fetched_at"),
         (F.col("message_sha") if "message_sha" in hook_rows.columns
          else F.sha2(F.col("hook_id").cast("string"), 256)).alias("message_sha"),
-        F.lit(0).alias("pos"))
+        F.lit(0).alias("pos"), F.lit(None).cast("bigint").alias("response_id"))
     b = backfill_rows.select(
         F.lit("backfill").alias("source"), (F.col("response_id") * 1000 + F.col("pos")).alias("id"),
         "git_org", "repo", "pr_number", "action", "state", "login", "created_at", "title", "body", "url",
         "avatar_url", "user_url", F.lit(None).cast("timestamp").alias("received_at"), "fetched_at",
-        F.lit(None).cast("string").alias("message_sha"), "pos")
+        F.lit(None).cast("string").alias("message_sha"), "pos", "response_id")
     return h.unionByName(b)
 
 
 def admit_prs(candidates: DataFrame, bot_prefixes: Sequence[str] = DEFAULT_BOT_PREFIXES,
               include_merged: bool = False) -> DataFrame:
-    return candidates.select("source", "id", "git_org", "repo", "pr_number", "login", "state",
-                             admitted("login", "state", bot_prefixes, include_merged).alias("admitted"))
+    """Every candidate with its admission; only hook rows may be landed twice, so only they are deduplicated.
+
+    Backfill ids are no keys: a page of over 1000 nodes reaches into the ids of the next response.
+    """
+    hooks = candidates.filter(F.col("source") == "hook").dropDuplicates(["id"])
+    rows = hooks.unionByName(candidates.filter(F.col("source") == "backfill"))
+    return rows.select("source", "id", "git_org", "repo", "pr_number", "login", "state",
+                       admitted("login", "state", bot_prefixes, include_merged).alias("admitted"))
 
 
 def merge_pr_events(candidates: DataFrame, bot_prefixes: Sequence[str] = DEFAULT_BOT_PREFIXES,
@@ -107,9 +113,10 @@ def merge_pr_events(candidates: DataFrame, bot_prefixes: Sequence[str] = DEFAULT
     rows = rows.dropna(subset=key)
     rows = rows.withColumn("_src", F.when(is_hook, 0).otherwise(1))
     rows = rows.withColumn("_t", F.when(is_hook, F.unix_micros("received_at")).otherwise(-F.unix_micros("fetched_at")))
-    rows = rows.withColumn("_i", F.when(is_hook, F.col("id")).otherwise(-F.col("id")))
+    rows = rows.withColumn("_i", F.when(is_hook, F.col("id")).otherwise(-F.col("response_id")))
+    rows = rows.withColumn("_p", -F.col("pos"))
     rows = rows.withColumn("body", pr_body("body"))
-    best = pick_row(rows, key, [("_src", "asc"), ("_t", "asc"), ("_i", "asc")], PR_EVENT_COLUMNS)
+    best = pick_row(rows, key, [("_src", "asc"), ("_t", "asc"), ("_i", "asc"), ("_p", "asc")], PR_EVENT_COLUMNS)
     return best.select(*PR_EVENT_COLUMNS)
 
 
@@ -335,7 +342,7 @@ def backfill_prs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def admit_prs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return admit_prs(candidates_of(RawTables(spark, tables_dir))).dropDuplicates(["source", "id"])
+    return admit_prs(candidates_of(RawTables(spark, tables_dir)))
 
 
 def merge_pr_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:

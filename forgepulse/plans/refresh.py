@@ -82,17 +82,11 @@ def refresh_all(spark: SparkSession, tables_dir: str, store: TableStore | None =
     held = put("apply_role_changes", roles.apply_role_changes(raw.role_changes),
                rejects=decisions.filter(F.col("decision").isin("invalid", "unauthorized")))
     saves = hierarchy.chart_saves(raw.org_charts, held)
-    had_edges = store.exists("replace_org_edges") and store.exists("current_org_charts")
-    previous_charts = store.read("current_org_charts") if had_edges else None
-    previous_edges = store.read("replace_org_edges") if had_edges else None
     charts = put("current_org_charts", hierarchy.current_org_charts(raw.org_charts, held),
                  rejects=saves.filter(~F.col("authorized")))
     nodes, walk = hierarchy.org_nodes(charts)
     edges = hierarchy.org_edges(nodes, walk)
-    if had_edges:
-        # Only tenants whose chart changed lose their old edges; an emptied or vanished chart clears them.
-        changed = hierarchy.changed_tenants(previous_charts, charts)
-        edges = hierarchy.replace_edges(previous_edges, edges.join(changed, "tenant", "left_semi"), changed)
+    # All edges are written anew from the current charts, so a run stopped before this point leaves nothing stale.
     put("replace_org_edges", edges, rejects=hierarchy.unreachable_nodes(nodes))
     put("upsert_status_reports", reports.upsert_status_reports(raw.report_changes))
     put("hygiene_scorecard", hygiene.hygiene_scorecard(api, repos))

@@ -12,20 +12,27 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Webhook bodies may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
 def build_session(master: str = "local[*]", app_name: str = "forgepulse",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    Without ``shuffle_partitions`` the cluster's own setting holds.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(REQUIRED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in REQUIRED_CONF.items():
+        spark.conf.set(key, value)
     return spark

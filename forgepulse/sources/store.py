@@ -34,6 +34,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table's folder exists; a store that cannot be read raises instead of looking empty."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
+
+
 def new_run_id() -> str:
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:8]}"
@@ -51,10 +57,8 @@ class TableStore:
         return cls(spark, f"{shared_dir(spark)}/forgepulse/{name}")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
+        path = f"{self.root}/_commits"
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
 
     def write(self, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None,
               row_count: int | None = None) -> int:

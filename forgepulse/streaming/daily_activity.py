@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators.merge import pick_row
 from forgepulse.plans import hooks, pulls
+from forgepulse.sources.store import path_exists
 from forgepulse.streaming.hook_stream import read_hook_stream, stream_root
 from forgepulse.sources.tables import RawTables
 
@@ -48,9 +49,8 @@ def stream_daily_activity(spark: SparkSession, tables_dir: str, watermark: str =
     query = (daily_activity_stream(source, watermark).writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        updates = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{root}/updates").drop("batch")
-    except Exception:
+    if not path_exists(spark, f"{root}/updates"):
         return spark.createDataFrame([], OUTPUT_SCHEMA).drop("batch_id")
+    updates = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{root}/updates").drop("batch")
     latest = pick_row(updates, ["git_org", "day", "state"], [("batch_id", "desc")], ["git_org", "day", "state", "ctr"])
     return latest
