@@ -8,12 +8,15 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgepulse.sources.store import shared_dir
 
 # Words are runs of bytes outside blank, tab, line feed, vertical tab, form feed and carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+TEXTS_AT_ONCE = 256
+
 _RUN = uuid.uuid4().hex[:12]
 _made: list[str] = []
 
@@ -72,6 +75,17 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
+def map_texts(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+              schema: str | StructType) -> DataFrame:
+    """``map_batches`` for rows with long texts, handed over few at a time so that workers stay small."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batch.slice(i, TEXTS_AT_ONCE) for batch in batches
+                            for i in range(0, batch.num_rows, TEXTS_AT_ONCE))
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, salt: str) -> tuple[DataFrame, dict[int, int]]:
     """Staged ``id, text, label`` of about ``per_class`` labelled documents of each class, and all labels' counts.
 

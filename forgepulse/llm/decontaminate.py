@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import map_batches, staged
+from forgepulse.llm.common import map_batches, map_texts, staged
 
 SEED_WORDS = 5
 MIN_COVERAGE = 0.8
@@ -99,7 +99,7 @@ def _seeds(rows: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataF
                 [pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(places, pa.int32()),
                  pa.array(seeds, pa.string())], [key, "words", "place", "seed"])
 
-    return map_batches(rows, find, f"{key} bigint, words int, place int, seed string")
+    return map_texts(rows, find, f"{key} bigint, words int, place int, seed string")
 
 
 def seed_bitmap(items: DataFrame) -> np.ndarray:

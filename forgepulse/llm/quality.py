@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import labelled_sample, map_batches, staged, text_bytes
+from forgepulse.llm.common import labelled_sample, map_texts, staged, text_bytes
 from forgepulse.llm.toxicity import fit_logistic
 
 EXAMPLES_PER_CLASS = 8000
@@ -86,7 +86,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
             yield pa.RecordBatch.from_arrays([pa.array(rows.tolist(), pa.list_(pa.float64())), batch.column(1)],
                                              ["x", "label"])
 
-    rows = map_batches(sample.select("text", "label"), measure, "x array<double>, label int").collect()
+    rows = map_texts(sample.select("text", "label"), measure, "x array<double>, label int").collect()
     if len({r["label"] for r in rows}) < 2:
         return QualityModel(none, none, None, min(max(base, 0.01), 0.99))
     x, y = np.array([r["x"] for r in rows]).reshape(-1, MEASURES), np.array([r["label"] for r in rows], dtype=float)
@@ -121,7 +121,7 @@ def score_quality(docs: DataFrame, model: QualityModel, site: str = "source", se
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found)],
                                              ["doc_id", "site", "section", "evidence"])
 
-    judged = staged(map_batches(
+    judged = staged(map_texts(
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(site).cast("string").alias("site"),
                     F.col(section).cast("string").alias("section"), text_bytes().alias("text")),
         judge, "doc_id bigint, site string, section string, evidence double"), "quality-evidence")

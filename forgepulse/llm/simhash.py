@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import map_batches, split_words, staged, text_bytes
+from forgepulse.llm.common import map_batches, map_texts, split_words, staged, text_bytes
 from forgepulse.llm.components import connected_components
 
 BITS = 64
@@ -151,7 +151,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, r
             values = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fp"])
 
-    marked = staged(map_batches(docs.select("doc_id", text_bytes().alias("text")), measure,
+    marked = staged(map_texts(docs.select("doc_id", text_bytes().alias("text")), measure,
                                 "doc_id bigint, fp bigint"), "fingerprints")
     prints = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(near_links(prints, radius, bucket_limit))

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import map_batches, split_words, staged, text_bytes
+from forgepulse.llm.common import map_batches, map_texts, split_words, staged, text_bytes
 
 MIN_WORDS = 50
 REACH = 32
@@ -89,7 +89,7 @@ def _suffixes(texts: DataFrame) -> DataFrame:
                     [pa.array(np.concatenate(heads).view(np.int64)), pa.array(np.concatenate(ids)),
                      pa.array(np.concatenate(places).astype(np.int32))], ["head", "doc_id", "place"])
 
-    return map_batches(texts, keep, "head bigint, doc_id bigint, place int")
+    return map_texts(texts, keep, "head bigint, doc_id bigint, place int")
 
 
 def _with_equal_neighbour(suffixes: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                     [pa.array(np.concatenate(stretches).view(np.int64)), pa.array(np.concatenate(ids)),
                      pa.array(np.concatenate(starts).astype(np.int32))], ["stretch", "doc_id", "start"])
 
-    around = staged(map_batches(texts.join(places, "doc_id").select("doc_id", "text", "places"), extend,
+    around = staged(map_texts(texts.join(places, "doc_id").select("doc_id", "text", "places"), extend,
                                 "stretch bigint, doc_id bigint, start int"), "stretches")
     shared = around.groupBy("stretch").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter(
         F.col("first") < F.col("last")).select("stretch", "first")

@@ -35,13 +35,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forgepulse.llm.common import map_batches, scratch_path, staged, text_bytes
+from forgepulse.llm.common import map_batches, map_texts, scratch_path, staged, text_bytes
 
 MAGIC = b"TOKDAC01"
 WORDS_PER_ENTRY = 8  # 64-bit words that one directory entry covers
-FILE_TOKENS = 4_000_000
+FILE_TOKENS = 1_000_000
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 class WordTokenizer:
@@ -186,22 +186,21 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
                 "documents": [len(ids)], "tokens": [sum(lengths)]})
 
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for i in range(0, len(texts), 256):
-                for doc_id, encoded in zip(doc_ids[i:i + 256], tokenizer.encode(texts[i:i + 256]), strict=True):
-                    held.append(encoded + end)
-                    ids.append(doc_id)
-                    size += len(held[-1]) // 4
-                    if size >= file_tokens:
-                        yield flush()
-                        held, ids, size, number = [], [], 0, number + 1
+            texts = tokenizer.encode(batch.column(1).to_pylist())
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), texts, strict=True):
+                held.append(encoded + end)
+                ids.append(doc_id)
+                size += len(held[-1]) // 4
+                if size >= file_tokens:
+                    yield flush()
+                    held, ids, size, number = [], [], 0, number + 1
         if held:
             yield flush()
 
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text"))
     ordered = ordered.repartitionByRange(F.col("doc_id").asc_nulls_first()).sortWithinPartitions(
         F.col("doc_id").asc_nulls_first(), "text")
-    files = staged(map_batches(ordered, write, "file string, part int, number int, documents bigint, tokens bigint"),
+    files = staged(map_texts(ordered, write, "file string, part int, number int, documents bigint, tokens bigint"),
                    "token-files")
     # One row per file of millions of tokens, so a single task can add them up.
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)

@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import labelled_sample, map_batches, split_words, text_bytes
+from forgepulse.llm.common import labelled_sample, map_texts, split_words, text_bytes
 
 EXAMPLES_PER_CLASS = 8000
 TOXIC_DICTIONARY_BYTES = 4096
@@ -176,7 +176,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(words, pa.list_(pa.binary())), batch.column(2)], ["id", "words", "label"])
 
-    words = map_batches(sample, distinct_words, "id bigint, words array<binary>, label int")
+    words = map_texts(sample, distinct_words, "id bigint, words array<binary>, label int")
     contents = _dictionaries(words)
     if contents is None:
         none = (0.0,) * len(FEATURES)
@@ -190,7 +190,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                                              [*FEATURES, "label"])
 
     schema = ", ".join(f"{name} double" for name in FEATURES) + ", label int"
-    table = np.array(map_batches(sample.select("text", "label"), measure, schema).collect(), dtype=float)
+    table = np.array(map_texts(sample.select("text", "label"), measure, schema).collect(), dtype=float)
     x, y = table[:, :-1], table[:, -1]
     mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-3)
     weights = fit_logistic((x - mean) / scale, y, ridge=0.1)
@@ -207,7 +207,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 [batch.column(0), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
                 ["doc_id", "score", "predicted"])
 
-    return map_batches(docs.select("doc_id", text_bytes().alias("text")), score,
+    return map_texts(docs.select("doc_id", text_bytes().alias("text")), score,
                        "doc_id bigint, score double, predicted int")
 
 
@@ -221,4 +221,4 @@ def reject_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores = model.scores(_measure(batch.column(text_at).cast(pa.binary()).to_pylist(), meter))
             yield batch.filter(pa.array(scores < 0.5))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_texts(docs, keep, docs.schema)
