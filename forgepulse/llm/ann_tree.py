@@ -191,9 +191,6 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 5, recall: fl
     queries = vectors.filter(is_query).dropDuplicates(["vec_id"])
     visits = calibrated_visits(filed, queries, tree, leaf_count, dimension, k, recall)
 
-    sizes = filed.groupBy("leaf").agg(F.count("*").alias("n")).select(
-        "leaf", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _unit(_matrix(batch.column(1), dimension))
@@ -201,15 +198,18 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 5, recall: fl
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaves, pa.list_(pa.int32()))],
                                              ["vec_id", "vector", "leaves"])
 
-    walked = map_batches(queries, walk, "vec_id bigint, vector array<double>, leaves array<int>")
-    asked = walked.select("vec_id", "vector", F.explode("leaves").alias("leaf")).join(sizes, "leaf")
-    # Queries of a leaf are dealt to as many lists as keep one list within a block.
-    lists = max(1, -(-queries.count() // BLOCK_ROWS))
-    asked = asked.select("leaf", F.pmod(F.xxhash64("vec_id"), F.lit(lists)).alias("part"), "vec_id", "vector",
-                         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    offered = filed.join(sizes, "leaf").select(
-        "leaf", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lists - 1).cast("bigint"))).alias("part"),
-        "vec_id", "vector",
+    walked = staged(map_batches(queries, walk, "vec_id bigint, vector array<double>, leaves array<int>"), "walks")
+    # Each leaf's rows and queries are dealt to as many blocks and lists as keep each within a block's size.
+    filed_rows = filed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    asked_rows = walked.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(
+        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("lists"))
+    # One row per leaf, and a tree has fewer leaves than sampled rows.
+    deal = F.broadcast(staged(filed_rows.join(asked_rows, "leaf"), "leaf-blocks"))
+    asked = walked.select("vec_id", "vector", F.explode("leaves").alias("leaf")).join(deal, "leaf").select(
+        "leaf", F.pmod(F.xxhash64("vec_id"), F.col("lists")).cast("int").alias("list"), "vec_id", "vector",
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    offered = filed.join(deal, "leaf").select(
+        "leaf", F.explode(F.sequence(F.lit(0), F.col("lists") - 1)).alias("list"), "vec_id", "vector",
         F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int").alias("block"))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -218,7 +218,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int = 5, recall: fl
         sides = [(t["vec_id"].to_numpy(), _matrix(t["vector"].combine_chunks(), dimension)) for t in (left, right)]
         return pa.Table.from_pandas(block_nearest(*sides[0], *sides[1], k), schema=_FOUND, preserve_index=False)
 
-    keys = ["leaf", "part", "block"]
+    keys = ["leaf", "list", "block"]
     found = asked.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInArrow(
         compare, "query_id bigint, vec_id bigint, score double")
     return _top(found, k).select("query_id", "rank", "vec_id", "score")
