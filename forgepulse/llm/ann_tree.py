@@ -31,8 +31,10 @@ from forgepulse.llm.common import map_batches, staged
 FIT_ROWS = 20_000
 CALIBRATION_QUERIES = 200
 BRANCHES = 8
+LEVELS = 2  # a fixed depth: a query then meets as many leaves in a large table as in a small one
 LEAF_ROWS = 250  # sampled rows at which a node is no longer split
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 16_384
+QUERIES_AT_ONCE = 256
 RECALL = 0.97
 
 
@@ -58,25 +60,26 @@ def _k_means(x: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 12)
     return labels
 
 
-def fit_tree(sample: np.ndarray, branches: int = BRANCHES, leaf_rows: int = LEAF_ROWS) -> tuple[Node, int]:
+def fit_tree(sample: np.ndarray, branches: int = BRANCHES, leaf_rows: int = LEAF_ROWS,
+             levels: int = LEVELS) -> tuple[Node, int]:
     """The tree over unit vectors and its number of leaves."""
     rng = np.random.default_rng(5)
     count = 0
 
-    def grow(x: np.ndarray) -> Node:
+    def grow(x: np.ndarray, level: int) -> Node:
         nonlocal count
-        if len(x) > leaf_rows:
+        if len(x) > leaf_rows and level < levels:
             labels = _k_means(x, branches, rng)
             parts = [x[labels == j] for j in range(branches)]
             parts = [part for part in parts if len(part)]
             if len(parts) > 1:
                 totals = np.array([part.sum(axis=0) for part in parts])
                 centres = totals / np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), 1e-12)
-                return Node(centres, tuple(grow(part) for part in parts))
+                return Node(centres, tuple(grow(part, level + 1) for part in parts))
         count += 1
         return Node(None, (), count - 1)
 
-    return grow(sample), count
+    return grow(sample, 0), count
 
 
 def assign_leaves(tree: Node, x: np.ndarray) -> np.ndarray:
@@ -125,7 +128,14 @@ def exact_cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def block_nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   k: int) -> pd.DataFrame:
     """``query_id, vec_id, score``: the k nearest of one block for each query, its own id left out."""
-    close = _unit(queries) @ _unit(vectors).T
+    units = _unit(vectors)
+    parts = [slice(i, i + QUERIES_AT_ONCE) for i in range(0, len(queries), QUERIES_AT_ONCE)]
+    return pd.concat([_slice_nearest(query_ids[p], queries[p], ids, vectors, units, k) for p in parts])
+
+
+def _slice_nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+                   units: np.ndarray, k: int) -> pd.DataFrame:
+    close = _unit(queries) @ units.T
     close[query_ids[:, None] == ids[None, :]] = -np.inf
     if len(ids) > k:
         # Rounding differs by position, so everything that may tie with the k-th is scored again.
