@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.plans import directory, hierarchy, hooks, hygiene, ingest, pulls, reports, roles, work_items
+from forgepulse.plans import directory, hierarchy, hooks, hygiene, ingest, pulls, reports, roles, social, work_items
 from forgepulse.sources.store import TableStore, new_run_id
 from forgepulse.sources.tables import RawTables
 
@@ -52,7 +52,12 @@ def ingest_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Rebuild every current table in dependency order; one row per written table with its row count."""
+    """Rebuild every current table in dependency order; one row per written table with its row count.
+
+    Tables named after their job hold what this input gives. ``repos``, ``developers``, ``org_links``,
+    ``jira_users`` and ``user_orgs`` also keep the rows of earlier inputs, and logs (``landed_hooks``,
+    ``status_log``, ``report_saves``, ``role_decisions``, ``kudos``, ``watchers``) only grow.
+    """
     raw = RawTables(spark, tables_dir)
     store = store or TableStore.on_shared_dir(spark)
     run_id = new_run_id()
@@ -69,16 +74,24 @@ def refresh_all(spark: SparkSession, tables_dir: str, store: TableStore | None =
     counts.append(("ingest_hooks", hook_tables["hook_ledger"].count()))
     counts.append(("merge_pr_events", hook_tables["pr_events"].count()))
     api = raw.api_responses
+    store.append("landed_hooks", hooks.land_hooks(raw.raw_hooks), ["hook_id"], run_id, ["received_date"])
+    store.append("status_log", ingest.ingest_status_log(api), ["response_id"], run_id)
     repos = put("ingest_repos", ingest.ingest_repos(api), rejects=ingest.ingest_status_log(api))
-    put("ingest_developers", ingest.ingest_developers(api))
-    put("ingest_org_links", ingest.ingest_org_links(api))
-    put("ingest_jira_users", ingest.ingest_jira_users(api))
+    store.upsert("repos", repos, ["git_org", "repo_id"], run_id)
+    developers = put("ingest_developers", ingest.ingest_developers(api))
+    store.upsert("developers", developers, ["git_org", "login"], run_id)
+    links = put("ingest_org_links", ingest.ingest_org_links(api))
+    store.upsert("org_links", links, ["tenant", "git_org"], run_id)
+    jira_users = put("ingest_jira_users", ingest.ingest_jira_users(api))
+    store.upsert("jira_users", jira_users, ["owner_id", "site_id", "account_id"], run_id)
     profiles = directory.normalize_profiles(raw.sign_ins)
     users = put("upsert_users", directory.upsert_users(profiles))
     put("link_identities", directory.link_identities(users, raw.identity_links))
-    put("assign_tenants", directory.assign_tenants(profiles))
-    put("assign_git_orgs", directory.assign_git_orgs(raw.org_grants))
+    tenants = put("assign_tenants", directory.assign_tenants(profiles))
+    git_orgs = put("assign_git_orgs", directory.assign_git_orgs(raw.org_grants))
+    store.upsert("user_orgs", tenants.unionByName(git_orgs), ["email", "org", "org_type"], run_id)
     decisions = roles.authorize_changes(raw.role_changes)
+    store.append("role_decisions", decisions, ["change_id"], run_id)
     held = put("apply_role_changes", roles.apply_role_changes(raw.role_changes),
                rejects=decisions.filter(F.col("decision").isin("invalid", "unauthorized")))
     saves = hierarchy.chart_saves(raw.org_charts, held)
@@ -88,6 +101,11 @@ def refresh_all(spark: SparkSession, tables_dir: str, store: TableStore | None =
     edges = hierarchy.org_edges(nodes, walk)
     # All edges are written anew from the current charts, so a run stopped before this point leaves nothing stale.
     put("replace_org_edges", edges, rejects=hierarchy.unreachable_nodes(nodes))
+    store.append("report_saves", reports.distinct_changes(raw.report_changes), ["report_id", "change_seq"], run_id)
+    store.append("kudos", social.add_kudos(raw.kudos), ["kudos_id"], run_id)
+    store.append("watchers", social.add_watchers(raw.watchers), ["tenant", "git_org", "watcher", "target"], run_id)
+    store.write("repo_collections", social.repo_collections(raw.repo_collections), run_id)
+    store.write("subscriptions", social.subscription_state(raw.subscription_changes), run_id)
     put("upsert_status_reports", reports.upsert_status_reports(raw.report_changes))
     put("hygiene_scorecard", hygiene.hygiene_scorecard(api, repos))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")

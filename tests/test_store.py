@@ -1,0 +1,38 @@
+"""Upserts keep earlier rows, logs only grow, and repeating either changes nothing."""
+
+import tempfile
+
+import pytest
+
+from forgepulse.sources.store import TableStore
+
+
+@pytest.fixture()
+def store(spark):
+    return TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def contents(df, *columns):
+    return sorted(map(tuple, df.select(*columns).collect()), key=repr)
+
+
+def test_upsert_keeps_rows_of_earlier_inputs(spark, store):
+    schema = "org string, repo int, name string"
+    store.upsert("repos", spark.createDataFrame([("a", 1, "old"), (None, 2, "old")], schema), ["org", "repo"], "1")
+    second = spark.createDataFrame([(None, 2, "new"), ("b", 3, "new")], schema)
+    for run in ("2", "3"):
+        store.upsert("repos", second, ["org", "repo"], run)
+        assert contents(store.read("repos"), "org", "repo", "name") == sorted(
+            [("a", 1, "old"), (None, 2, "new"), ("b", 3, "new")], key=repr)
+
+
+def test_log_appends_new_keys_once(spark, store):
+    schema = "id int, day date, text string"
+    first = spark.sql("SELECT 1 AS id, DATE'2026-01-01' AS day, 'x' AS text UNION ALL SELECT 2, DATE'2026-01-02', 'y'")
+    both = first.unionByName(spark.sql("SELECT 3 AS id, DATE'2026-01-01' AS day, 'z' AS text"))
+    assert store.append("log", spark.createDataFrame([], schema), ["id"], "0", ["day"]) == 0
+    assert store.append("log", first, ["id"], "1", ["day"]) == 2
+    assert store.append("log", both, ["id"], "2", ["day"]) == 1
+    assert store.append("log", both, ["id"], "3", ["day"]) == 0
+    assert [(r[0], str(r[1]), r[2]) for r in contents(store.read_log("log"), "id", "day", "text")] == [
+        (1, "2026-01-01", "x"), (2, "2026-01-02", "y"), (3, "2026-01-01", "z")]
