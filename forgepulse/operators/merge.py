@@ -69,13 +69,11 @@ def pick_row(df: DataFrame, keys: Sequence[str], order: Order,
 
 
 def patch_columns(df: DataFrame, keys: Sequence[str], version: Sequence[str | Column],
-                  columns: Sequence[str]) -> DataFrame:
-    """Per key, each column takes its value from the newest version where it is non-null."""
+                  columns: Sequence[str], *extra: Column) -> DataFrame:
+    """Per key, each column takes its value from the newest version where it is non-null.
+
+    ``extra`` are further named aggregates of the group, taken in the same pass.
+    """
     v = F.struct(*[_as_col(c) for c in version])
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), v)).alias(c) for c in columns]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def distinct_rows_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key where rows sharing the key are known to be identical copies."""
-    return df.dropDuplicates(list(keys))
+    return df.groupBy(*keys).agg(*aggs, *extra)

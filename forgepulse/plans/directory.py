@@ -56,9 +56,9 @@ def upsert_users(profiles: DataFrame) -> DataFrame:
     rows = rows.select("email", "signed_in_at", "sign_in_id",
                        *[blank_null(c).alias(c) for c in ("user_name", "display_name", "profile_url", "photo")])
     patched = patch_columns(rows, ["email"], ["signed_in_at", "sign_in_id"],
-                            ["user_name", "display_name", "profile_url", "photo"])
-    last = rows.groupBy("email").agg(F.max("signed_in_at").alias("last_updated"))
-    return patched.join(last, "email").select(
+                            ["user_name", "display_name", "profile_url", "photo"],
+                            F.max("signed_in_at").alias("last_updated"))
+    return patched.select(
         "email", "user_name", F.coalesce("display_name", F.lit("")).alias("display_name"),
         "profile_url", F.coalesce("photo", F.lit("")).alias("photo"), "last_updated")
 
@@ -85,12 +85,11 @@ def upsert_jira_accounts(profiles: DataFrame, sign_ins: DataFrame) -> DataFrame:
         F.to_json(F.try_variant_get(F.try_parse_json("profile"), "$.accessibleResources", "variant")).alias("sites"))
     rows = at.join(sites, "sign_in_id", "left").withColumn("account_id", F.col("id"))
     newest = pick_row(rows, ["account_id"], [("signed_in_at", "desc"), ("sign_in_id", "desc")],
-                      ["account_id", "email", "user_name", "display_name", "photo", "sites"])
-    last = rows.groupBy("account_id").agg(F.max("signed_in_at").alias("last_updated"))
-    return newest.join(last, "account_id").select(
+                      ["account_id", "email", "user_name", "display_name", "photo", "sites", "signed_in_at"])
+    return newest.select(
         "account_id", "email", "user_name", "display_name", "photo",
         F.coalesce(F.when(F.col("sites") != "null", F.col("sites")), F.lit("[]")).alias("sites_json"),
-        "last_updated")
+        F.col("signed_in_at").alias("last_updated"))
 
 
 def jira_sites(sign_ins: DataFrame) -> DataFrame:

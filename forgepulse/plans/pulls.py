@@ -28,6 +28,10 @@ PR_PAGE_NODES = (
 
 PR_EVENT_COLUMNS = ["git_org", "repo", "pr_number", "action", "event_ts", "state", "login", "created_at",
                     "title", "body", "url", "avatar_url", "user_url", "source"]
+# What the counting reports need; long texts stay out of their shuffles.
+PR_COUNT_COLUMNS = ["git_org", "repo", "pr_number", "action", "event_ts", "login", "source"]
+_MERGE_INPUTS = ["source", "id", "git_org", "repo", "pr_number", "action", "state", "login", "created_at",
+                 "received_at", "fetched_at", "message_sha", "pos", "response_id"]
 
 
 def backfill_prs(api_responses: DataFrame) -> DataFrame:
@@ -96,9 +100,13 @@ def admit_prs(candidates: DataFrame, bot_prefixes: Sequence[str] = DEFAULT_BOT_P
 
 
 def merge_pr_events(candidates: DataFrame, bot_prefixes: Sequence[str] = DEFAULT_BOT_PREFIXES,
-                    include_merged: bool = False) -> DataFrame:
-    """Admitted hook and backfill rows merged into one row per event key; hook rows win."""
-    rows = candidates.filter(admitted("login", "state", bot_prefixes, include_merged))
+                    include_merged: bool = False, columns: Sequence[str] = PR_EVENT_COLUMNS) -> DataFrame:
+    """Admitted hook and backfill rows merged into one row per event key; hook rows win.
+
+    Only ``columns`` of the merged rows are carried through the shuffles.
+    """
+    carried = [c for c in columns if c not in (*_MERGE_INPUTS, "event_ts")]
+    rows = candidates.select(*_MERGE_INPUTS, *carried).filter(admitted("login", "state", bot_prefixes, include_merged))
     rows = rows.withColumn("state", _effective_state(F.col("state"), include_merged))
     is_hook = F.col("source") == "hook"
     # A redelivered body (same text, new hook id) counts once, at its first receipt.
@@ -115,9 +123,9 @@ def merge_pr_events(candidates: DataFrame, bot_prefixes: Sequence[str] = DEFAULT
     rows = rows.withColumn("_t", F.when(is_hook, F.unix_micros("received_at")).otherwise(-F.unix_micros("fetched_at")))
     rows = rows.withColumn("_i", F.when(is_hook, F.col("id")).otherwise(-F.col("response_id")))
     rows = rows.withColumn("_p", -F.col("pos"))
-    rows = rows.withColumn("body", pr_body("body"))
-    best = pick_row(rows, key, [("_src", "asc"), ("_t", "asc"), ("_i", "asc"), ("_p", "asc")], PR_EVENT_COLUMNS)
-    return best.select(*PR_EVENT_COLUMNS)
+    if "body" in columns:
+        rows = rows.withColumn("body", pr_body("body"))
+    return pick_row(rows, key, [("_src", "asc"), ("_t", "asc"), ("_i", "asc"), ("_p", "asc")], columns)
 
 
 def git_name_directory(users: DataFrame) -> DataFrame:
@@ -196,11 +204,11 @@ def repo_participation(oc: DataFrame, as_of: datetime, days: int = 30, git_org:
 
 def pr_durations(oc: DataFrame) -> DataFrame:
     """Open-to-close time of every PR with a hook close not before its open."""
-    key = ["git_org", "repo", "pr_number"]
-    opened = oc.filter(F.col("action") == "opened").select(*key, F.col("event_ts").alias("opened_at"), "login")
-    closed = oc.filter((F.col("action") == "closed") & (F.col("source") == "hook")).select(
-        *key, F.col("event_ts").alias("closed_at"))
-    both = opened.join(closed, key).filter(F.col("closed_at") >= F.col("opened_at"))
+    is_open = F.col("action") == "opened"
+    is_close = (F.col("action") == "closed") & (F.col("source") == "hook")
+    both = oc.groupBy("git_org", "repo", "pr_number").agg(
+        F.min(F.when(is_open, F.col("event_ts"))).alias("opened_at"), F.min(F.when(is_open, F.col("login"))).alias("login"),
+        F.max(F.when(is_close, F.col("event_ts"))).alias("closed_at")).filter(F.col("closed_at") >= F.col("opened_at"))
     micros = F.unix_micros("closed_at") - F.unix_micros("opened_at")
     return both.withColumn("duration_s", F.floor(micros / F.lit(1_000_000)).cast("bigint"))
 
@@ -215,11 +223,13 @@ def longest_prs(oc: DataFrame, as_of: datetime, days: int = 1) -> DataFrame:
 def stale_open_prs(oc: DataFrame, as_of: datetime, min_age_days: int = 14) -> DataFrame:
     key = ["git_org", "repo", "pr_number"]
     cutoff = ts_lit(as_of) - F.expr(f"INTERVAL {int(min_age_days)} DAYS")
-    opened = oc.filter((F.col("action") == "opened") & (F.col("event_ts") < cutoff))
-    closed = oc.filter((F.col("action") == "closed") & (F.col("event_ts") < ts_lit(as_of))).select(*key)
-    stale = opened.join(closed, key, "left_anti")
-    age = F.floor((F.unix_micros(ts_lit(as_of)) - F.unix_micros("event_ts")) / F.lit(86_400_000_000)).cast("int")
-    return stale.select(*key, "login", F.col("event_ts").alias("opened_at"), age.alias("age_days"))
+    is_open = F.col("action") == "opened"
+    is_close = (F.col("action") == "closed") & (F.col("event_ts") < ts_lit(as_of))
+    stale = oc.groupBy(*key).agg(
+        F.min(F.when(is_open, F.col("event_ts"))).alias("opened_at"), F.min(F.when(is_open, F.col("login"))).alias("login"),
+        F.count(F.when(is_close, 1)).alias("closes")).filter((F.col("opened_at") < cutoff) & (F.col("closes") == 0))
+    age = F.floor((F.unix_micros(ts_lit(as_of)) - F.unix_micros("opened_at")) / F.lit(86_400_000_000)).cast("int")
+    return stale.select(*key, "login", "opened_at", age.alias("age_days"))
 
 
 def pr_cycle_time_quantiles(oc: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -319,12 +329,12 @@ def candidates_of(raw: RawTables) -> DataFrame:
     return pr_candidates(hook_pr_rows(parsed), backfill_prs(raw.api_responses))
 
 
-def pr_events_of(raw: RawTables) -> DataFrame:
-    return merge_pr_events(candidates_of(raw))
+def pr_events_of(raw: RawTables, columns: Sequence[str] = PR_EVENT_COLUMNS) -> DataFrame:
+    return merge_pr_events(candidates_of(raw), columns=columns)
 
 
 def open_close_of(raw: RawTables) -> DataFrame:
-    return open_close_prs(pr_events_of(raw), directory.users_of(raw))
+    return open_close_prs(pr_events_of(raw, PR_COUNT_COLUMNS), directory.users_of(raw))
 
 
 def report_date(raw: RawTables, as_of=None) -> datetime:
@@ -396,7 +406,7 @@ def pr_cycle_time_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_active_developers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_active_developers(pr_events_of(RawTables(spark, tables_dir)))
+    return approx_active_developers(pr_events_of(RawTables(spark, tables_dir), PR_COUNT_COLUMNS))
 
 
 def recent_prs_job(spark: SparkSession, tables_dir: str, as_of=None, days: int = 1, git_org=None) -> DataFrame:
@@ -421,7 +431,8 @@ def backfill_worklist_job(spark: SparkSession, tables_dir: str, force: bool = Fa
     from forgepulse.plans import ingest
     raw = RawTables(spark, tables_dir)
     api = raw.api_responses
-    return backfill_worklist(ingest.ingest_org_links(api), ingest.ingest_repos(api), pr_events_of(raw), force)
+    return backfill_worklist(ingest.ingest_org_links(api), ingest.ingest_repos(api),
+                             pr_events_of(raw, PR_COUNT_COLUMNS), force)
 
 
 def developer_activity_summary(users: DataFrame, oc: DataFrame, items: DataFrame, as_of: datetime,

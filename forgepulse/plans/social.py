@@ -11,6 +11,7 @@ from forgepulse.functions.columns import in_window, norm
 from forgepulse.operators.merge import patch_columns
 from forgepulse.operators.ranking import rank_within
 from forgepulse.operators.report_date import resolve_as_of
+from forgepulse.plans import pulls
 from forgepulse.sources.tables import RawTables
 
 KUDOS_COLUMNS = ["kudos_id", "tenant", "git_org", "sender", "target", "message", "sent_at"]
@@ -28,11 +29,6 @@ def add_kudos(kudos: DataFrame) -> DataFrame:
                        norm("sender").alias("sender"), norm("target").alias("target"), "message", "sent_at")
 
 
-def append_new(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key is not stored yet (an idempotent append)."""
-    return incoming.join(stored.select(*key), key, "left_anti")
-
-
 def _filter_eq(df: DataFrame, column: str, value: str | None) -> DataFrame:
     if value is not None and value.strip():
         return df.filter(F.col(column) == value.strip().lower())
@@ -61,6 +57,15 @@ def kudos_leaderboard(kudos: DataFrame, as_of: datetime, days: int = 30) -> Data
         "tenant", "target", "received", "senders", "rank")
 
 
+def watcher_feed(pairs: DataFrame, oc: DataFrame, as_of: datetime, days: int = 1) -> DataFrame:
+    """Pull requests that watched people opened or closed in the window, one row per watcher and event."""
+    recent = oc.filter(in_window("event_ts", as_of, days)).select(
+        "git_org", F.col("login").alias("target"), "repo", "pr_number", "action", "display_name", "event_ts")
+    return pairs.join(recent, ["git_org", "target"]).select(
+        "tenant", "watcher", "git_org", "repo", "pr_number", "action", F.col("target").alias("login"),
+        "display_name", "event_ts")
+
+
 def repo_collections(collections: DataFrame, owner=None, git_org=None, collection=None) -> DataFrame:
     rows = collections.select(norm("owner").alias("owner"), norm("git_org").alias("git_org"),
                               norm("collection").alias("collection"), "repo")
@@ -72,10 +77,10 @@ def repo_collections(collections: DataFrame, owner=None, git_org=None, collectio
 def subscription_state(changes: DataFrame) -> DataFrame:
     rows = changes.dropDuplicates(["subscription_id", "change_seq"])
     patched = patch_columns(rows, ["subscription_id"], ["change_seq"],
-                            ["plan_id", "quantity", "details_json", "is_activated"])
-    times = rows.groupBy("subscription_id").agg(F.min_by("changed_at", "change_seq").alias("created_at"),
-                                               F.max("changed_at").alias("updated_at"))
-    return patched.join(times, "subscription_id").select(
+                            ["plan_id", "quantity", "details_json", "is_activated"],
+                            F.min_by("changed_at", "change_seq").alias("created_at"),
+                            F.max("changed_at").alias("updated_at"))
+    return patched.select(
         "subscription_id", "plan_id", "quantity", "details_json",
         F.coalesce("is_activated", F.lit(False)).alias("is_activated"), "created_at", "updated_at")
 
@@ -88,6 +93,11 @@ def add_kudos_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_kudos(RawTables(spark, tables_dir).kudos)
 
 
+def watcher_feed_job(spark: SparkSession, tables_dir: str, as_of=None, days: int = 1) -> DataFrame:
+    raw = RawTables(spark, tables_dir)
+    return watcher_feed(add_watchers(raw.watchers), pulls.open_close_of(raw), pulls.report_date(raw, as_of), days)
+
+
 def org_watchers_job(spark: SparkSession, tables_dir: str, tenant=None, git_org=None) -> DataFrame:
     return org_watchers(add_watchers(RawTables(spark, tables_dir).watchers), tenant, git_org)
 

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.columns import in_window, to_utc
+from forgepulse.functions.columns import in_window, to_utc, ts_lit
 from forgepulse.operators.merge import patch_columns, pick_row
 from forgepulse.operators.ranking import rank_within
 from forgepulse.operators.report_date import resolve_as_of
@@ -43,13 +43,11 @@ def patch_work_items(boards_rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("_version", F.coalesce("updated_at", "created_at"))
     value_cols = ["item_key", "title", "status", "priority", "issue_type", "project", "assignee", "assignee_id",
                   "reporter", "created_at", "is_deleted"]
-    patched = patch_columns(rows, ["site", "item_id"], ["_version", "hook_id"], value_cols)
-    extremes = rows.groupBy("site", "item_id").agg(F.max("updated_at").alias("updated_at"),
-                                                  F.max("hook_id").alias("hook_id"))
-    out = patched.join(extremes, ["site", "item_id"])
-    return out.select(F.lit("boards").alias("source"), "site", "item_id", "item_key", "title", "status", "priority",
+    patched = patch_columns(rows, ["site", "item_id"], ["_version", "hook_id"], value_cols,
+                            F.max("updated_at").alias("updated_at"), F.max("hook_id").alias("last_hook_id"))
+    return patched.select(F.lit("boards").alias("source"), "site", "item_id", "item_key", "title", "status", "priority",
                       "issue_type", "project", "assignee", "assignee_id", "reporter", "created_at", "updated_at",
-                      F.coalesce("is_deleted", F.lit(False)).alias("is_deleted"), "hook_id")
+                      F.coalesce("is_deleted", F.lit(False)).alias("is_deleted"), F.col("last_hook_id").alias("hook_id"))
 
 
 def unified_work_items(jira_items: DataFrame, boards_items: DataFrame) -> DataFrame:
@@ -98,9 +96,9 @@ def work_item_status_daily(jira_rows: DataFrame, from_day: date, to_day: date) -
     """Items per site and status at the end of each day in ``[from_day, to_day]``.
 
     Each change is valid from its day until the day before the issue's next
-    change, so one change becomes one row per day it stays current: the
-    output is proportional to (issues x days), computed with a per-issue
-    window over changes (not over days) and ``sequence`` + ``explode``.
+    change. Its span adds one to the count on the first day and takes it back
+    after the last; the running total per site and status is the answer. Rows
+    grow with the changes, and only final counts are spread over days.
     """
     rows = jira_rows.filter(F.col("site").isNotNull() & F.col("item_id").isNotNull()
                             & F.col("updated_at").isNotNull() & F.col("status").isNotNull())
@@ -114,8 +112,34 @@ def work_item_status_daily(jira_rows: DataFrame, from_day: date, to_day: date) -
     spans = spans.filter(F.col("event") != "jira:issue_deleted")
     spans = spans.withColumn("start", F.greatest("day", lo)).withColumn("stop", F.least(F.coalesce("until", hi), hi))
     spans = spans.filter(F.col("start") <= F.col("stop"))
-    days = spans.select("site", "status", F.explode(F.sequence("start", "stop")).alias("day"))
-    return days.groupBy("site", "day", "status").agg(F.count(F.lit(1)).alias("ctr"))
+    steps = spans.select("site", "status", F.explode(F.array(
+        F.struct(F.col("start").alias("day"), F.lit(1).alias("step")),
+        F.struct(F.date_add("stop", 1).alias("day"), F.lit(-1).alias("step")))).alias("s"))
+    steps = steps.groupBy("site", "status", "s.day").agg(F.sum("s.step").alias("step"))
+    series = Window.partitionBy("site", "status").orderBy("day")
+    levels = steps.select("site", "status", "day", F.lead("day").over(series).alias("next"),
+                          F.sum("step").over(series.rowsBetween(Window.unboundedPreceding, 0)).alias("ctr"))
+    return levels.filter(F.col("ctr") > 0).select(
+        "site", F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day"), "status", "ctr")
+
+
+def issue_time_in_status(jira_rows: DataFrame, as_of: datetime) -> DataFrame:
+    """Seconds that every Jira issue spent in each status before ``as_of``, and how often it entered it.
+
+    A status lasts until the issue's next change. Nothing counts after a deletion until the next change.
+    """
+    rows = jira_rows.filter(F.col("site").isNotNull() & F.col("item_id").isNotNull() & F.col("status").isNotNull()
+                            & (F.col("updated_at") < ts_lit(as_of)))
+    changes = pick_row(rows, ["site", "item_id", "updated_at"], [("hook_id", "desc")],
+                       ["site", "item_id", "updated_at", "status", "event"])
+    changes = changes.withColumn("status", F.when(~F.col("event").eqNullSafe("jira:issue_deleted"), F.col("status")))
+    issue = Window.partitionBy("site", "item_id").orderBy("updated_at")
+    until = F.coalesce(F.lead("updated_at").over(issue), ts_lit(as_of))
+    spans = changes.select("site", "item_id", "status", F.lag("status").over(issue).alias("before"),
+                           (F.unix_micros(until) - F.unix_micros("updated_at")).alias("micros"))
+    return spans.filter(F.col("status").isNotNull()).groupBy("site", "item_id", "status").agg(
+        F.floor(F.sum("micros") / F.lit(1_000_000)).cast("bigint").alias("seconds"),
+        F.count(F.when(~F.col("status").eqNullSafe(F.col("before")), 1)).alias("entries"))
 
 
 def story_points_by_status(jira_items: DataFrame) -> DataFrame:
@@ -183,6 +207,11 @@ def work_item_status_daily_job(spark: SparkSession, tables_dir: str, from_day=No
     return work_item_status_daily(rows, _as_date(from_day), _as_date(to_day))
 
 
+def issue_time_in_status_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    raw = RawTables(spark, tables_dir)
+    return issue_time_in_status(jira_rows_of(raw), resolve_as_of(raw.raw_hooks, "received_at", as_of))
+
+
 def _as_date(d) -> date:
     if isinstance(d, datetime):
         return d.date()
