@@ -68,7 +68,8 @@ def _signed(value: int) -> int:
 
 def link_members(members: np.ndarray, radius: int = MAX_DISTANCE) -> tuple[np.ndarray, np.ndarray]:
     """``(member, root)`` links that connect the members within ``radius`` bits, directly or through others."""
-    rest = np.unique(members)
+    # Signed numbers would have the bits of their absolute values counted.
+    rest = np.unique(members.view(np.uint64))
     linked: list[np.ndarray] = []
     roots: list[np.ndarray] = []
     while len(rest):
@@ -81,8 +82,8 @@ def link_members(members: np.ndarray, radius: int = MAX_DISTANCE) -> tuple[np.nd
                 frontier.extend(found)
                 linked.append(found)
                 roots.append(np.full(len(found), root))
-    empty = np.zeros(0, dtype=members.dtype)
-    return (np.concatenate(linked), np.concatenate(roots)) if linked else (empty, empty)
+    empty = np.zeros(0, dtype=rest.dtype)
+    return np.concatenate([empty, *linked]).view(members.dtype), np.concatenate([empty, *roots]).view(members.dtype)
 
 
 def _variant_links(members: DataFrame, radius: int) -> DataFrame:

@@ -52,8 +52,8 @@ def test_links_equal_all_pairs_for_any_bucket_size(spark, limit):
     for c in centres[:4]:
         for _ in range(12):
             value = int(c)
-            for bit in rng.choice(63, rng.integers(1, 6), replace=False):
-                value ^= 1 << int(bit)
+            for bit in rng.choice(64, rng.integers(1, 6), replace=False):
+                value ^= simhash._signed(1 << int(bit))
             prints.add(value)
     prints = sorted(prints)
     close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= 3]
@@ -62,6 +62,14 @@ def test_links_equal_all_pairs_for_any_bucket_size(spark, limit):
     assert smallest_reachable(prints, found) == smallest_reachable(prints, close)
 
 
+def test_every_pair_of_differing_bits_is_linked():
+    for value in (0, -1, 0x123456789ABCDEF):
+        for bits in combinations(range(64), 2):
+            other = value ^ simhash._signed(sum(1 << i for i in bits))
+            a, b = simhash.link_members(np.array([value, other], dtype=np.int64))
+            assert {*a.tolist(), *b.tolist()} == {value, other}
+
+
 def test_groups_of_documents_with_odd_rows(spark):
     rng = np.random.default_rng(6)
     base = words(rng, 400)
