@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -103,3 +104,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, salt: st
     found = docs.select("doc_id", "text").join(chosen, "doc_id").filter(F.col("text").isNotNull()).select(
         F.xxhash64("text").alias("id"), text_bytes().alias("text"), "label")
     return staged(found.dropDuplicates(["id"]), f"{salt}-examples"), totals
+
+
+def sampling_shift(totals: dict[int, int], per_class: int) -> float:
+    """How much higher the log odds of label 1 are in a ``labelled_sample`` than among all labels.
+
+    A logistic intercept fitted on the sample, less this, holds for all labels.
+    """
+    ones, zeros = (min(1.0, per_class / max(1, totals.get(label, 0))) for label in (1, 0))
+    return math.log(ones / zeros)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import labelled_sample, map_texts, staged, text_bytes
+from forgepulse.llm.common import labelled_sample, map_texts, sampling_shift, staged, text_bytes
 from forgepulse.llm.toxicity import fit_logistic
 
 EXAMPLES_PER_CLASS = 8000
@@ -91,7 +91,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
         return QualityModel(none, none, None, min(max(base, 0.01), 0.99))
     x, y = np.array([r["x"] for r in rows]).reshape(-1, MEASURES), np.array([r["label"] for r in rows], dtype=float)
     mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-3)
-    return QualityModel(mean, scale, fit_logistic((x - mean) / scale, y, ridge=0.1), base)
+    weights = fit_logistic((x - mean) / scale, y, ridge=0.1)
+    weights[0] -= sampling_shift(totals, EXAMPLES_PER_CLASS)
+    return QualityModel(mean, scale, weights, base)
 
 
 def _log_odds(rate: Column) -> Column:

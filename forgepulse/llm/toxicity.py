@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.llm.common import labelled_sample, map_texts, split_words, text_bytes
+from forgepulse.llm.common import labelled_sample, map_texts, sampling_shift, split_words, text_bytes
 
 EXAMPLES_PER_CLASS = 8000
 TOXIC_DICTIONARY_BYTES = 4096
@@ -194,6 +194,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     x, y = table[:, :-1], table[:, -1]
     mean, scale = x.mean(axis=0), np.maximum(x.std(axis=0), 1e-3)
     weights = fit_logistic((x - mean) / scale, y, ridge=0.1)
+    weights[0] -= sampling_shift(totals, EXAMPLES_PER_CLASS)
     return ToxicityModel(*contents, tuple(mean.tolist()), tuple(scale.tolist()), tuple(weights.tolist()), base)
 
 
