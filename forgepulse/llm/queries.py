@@ -11,18 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm import (ann_tree, decontaminate, mixing, pitman_yor, quality, simhash, suffix_repeats, token_codes,
-                            toxicity, url_rules)
+from forgepulse.llm import (ann_tree, decontaminate, minhash, mixing, pitman_yor, quality, simhash, suffix_repeats,
+                            token_alignment, token_codes, toxicity, url_rules)
 from forgepulse.llm.common import fold, read_table
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
              ("net", "/es/", "block"), ("net", "/fr/", "block")]
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def labels_of(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
@@ -93,3 +94,15 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pitman_yor.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint")
         .alias("train_tokens"), "base_score", "score")
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common its matches are in all documents."""
+    alignment = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"),
+                                             *[tokenizer_path(name) for name in ALIGNED_FILES])
+    return token_alignment.document_scores(alignment, token_alignment.pair_counts(alignment))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents share at least 85% of their word shingles, directly or through others, and which to keep."""
+    return minhash.near_duplicate_documents(read_table(spark, tables_dir, "documents"))
