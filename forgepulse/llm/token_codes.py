@@ -23,9 +23,11 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,8 @@ MAGIC = b"TOKDAC01"
 WORDS_PER_ENTRY = 8  # 64-bit words that one directory entry covers
 FILE_TOKENS = 1_000_000
 END_ID = 1
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
+READ_TOKENS = 8_000_000  # tokens that one task reads back
 
 
 class WordTokenizer:
@@ -72,6 +75,12 @@ class WordTokenizer:
         return [b"".join([known[word] for word in words]) for words in split]
 
 
+@lru_cache(maxsize=2)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that later tasks find its words remembered."""
+    return WordTokenizer(path)
+
+
 def pack(ids: np.ndarray, starts: np.ndarray, doc_ids: list[int | None]) -> bytes:
     """One file's bytes for token ``ids``; document i holds ``ids[starts[i]:starts[i + 1]]``."""
     sections = [np.array([i or 0 for i in doc_ids], dtype="<i8").tobytes(),
@@ -156,7 +165,8 @@ class TokenFile:
 
 
 def _at(uri: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(uri)
+    # Spark names S3 by the client that reads it.
+    return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID,
@@ -169,7 +179,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     tokens`` in order of ``first_start``. A file is closed after ``file_tokens``.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         end = np.array([end_id], dtype="<u4").tobytes()
         system, root = _at(folder)
         system.create_dir(root, recursive=True)
@@ -223,7 +233,8 @@ def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
                          pa.array(np.diff(starts)), pa.array(sums, pa.int64())],
                         ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = manifest.select("file", "first_start").repartition("file")
+    tokens = manifest.agg(F.sum("tokens")).first()[0] or 0
+    spread = manifest.select("file", "first_start").repartition(1 + tokens // READ_TOKENS, "file")
     return map_batches(spread, read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
@@ -241,8 +252,13 @@ def tokens_at(manifest: DataFrame, folder: str, places: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in (0, 1)],
                                              ["place", "token"])
 
-    inside = (F.col("place") >= F.col("first_start")) & (F.col("place") < F.col("first_start") + F.col("tokens"))
-    found = places.select("place").join(manifest, inside).select("file", "place", "first_start")
+    # A file lies in few cells of the size that files are closed at, which makes this an equi-join.
+    cell = F.floor(F.col("place") / FILE_TOKENS)
+    last = F.col("first_start") + F.col("tokens") - 1
+    files = manifest.filter(F.col("tokens") > 0).withColumn("cell", F.explode(F.sequence(
+        F.floor(F.col("first_start") / FILE_TOKENS), F.floor(last / FILE_TOKENS))))
+    found = places.select("place", cell.alias("cell")).join(files, "cell").filter(
+        (F.col("place") >= F.col("first_start")) & (F.col("place") <= last)).select("file", "place", "first_start")
     return map_batches(found, look_up, "place bigint, token bigint")
 
 
