@@ -28,6 +28,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +44,13 @@ MAGIC = b"TOKDAC01"
 WORDS_PER_ENTRY = 8  # 64-bit words that one directory entry covers
 FILE_TOKENS = 1_000_000
 END_ID = 1
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+WORDS_A_TEXT = 64
 READ_TOKENS = 8_000_000  # tokens that one task reads back
 
 
 class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that never joins text across blanks.
+    """Token ids of whole texts for a tokenizer that never joins text across blanks and marks word ends by ``</w>``.
 
     Words are encoded by the tokenizer itself, in batches, and remembered:
     most words of a text have been seen before. Texts are put in lower case
@@ -58,8 +60,27 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._ends_word = np.array([(self._tokenizer.id_to_token(i) or "").endswith("</w>")
+                                    for i in range(self._tokenizer.get_vocab_size())])
         self._known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Words of letters alone have one word end each, so many are encoded as one text and told apart by it."""
+        texts = [word.decode("utf-8", "replace") for word in words]
+        plain = [i for i, text in enumerate(texts) if text.isalpha()]
+        joined = [" ".join([texts[i] for i in plain[k:k + WORDS_A_TEXT]]) for k in range(0, len(plain), WORDS_A_TEXT)]
+        encoded = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype="<u4")
+        ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+        others = list(range(len(texts)))
+        if len(ends) == len(plain):
+            body = ids.tobytes()
+            self._known.update((words[i], body[a:b]) for i, a, b in zip(plain, [0, *ends[:-1]], ends, strict=True))
+            others = [i for i, text in enumerate(texts) if not text.isalpha()]
+        encoded = self._tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)
+        self._known.update((words[i], np.array(e.ids, dtype="<u4").tobytes())
+                           for i, e in zip(others, encoded, strict=True))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         split = [(text if b"<|" in text else text.lower()).split() for text in texts]
@@ -68,10 +89,7 @@ class WordTokenizer:
         known = self._known
         new = list({word for words in split for word in words if word not in known})
         for i in range(0, len(new), 4096):
-            part = new[i:i + 4096]
-            encoded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part],
-                                                        add_special_tokens=False)
-            known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
+            self._learn(new[i:i + 4096])
         return [b"".join([known[word] for word in words]) for words in split]
 
 
