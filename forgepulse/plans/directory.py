@@ -73,7 +73,7 @@ def link_identities(users: DataFrame, identity_links: DataFrame) -> DataFrame:
     names = patch_columns(links, ["email"], ["requested_at", "link_id"],
                           ["git_user_name", "jira_user_name", "boards_user_name"])
     return users.join(names, "email", "left").select(
-        "email", "user_name", "display_name", "photo", "last_updated",
+        "email", "user_name", "display_name", "profile_url", "photo", "last_updated",
         "git_user_name", "jira_user_name", "boards_user_name")
 
 

@@ -1,8 +1,8 @@
 """Scheduled whole runs: the hook ingest job and the full refresh.
 
-Each job writes its table as a new committed version (see
-``forgepulse.sources.store``); downstream jobs read the versions written
-earlier in the same run, so each input is parsed once per run.
+Every job writes its table into the warehouse (see ``forgepulse.sources.warehouse``).
+Change histories are kept as logs that only grow, and current tables are made from
+the logs, so inputs may come in any portions and any order.
 """
 
 from __future__ import annotations
@@ -10,106 +10,103 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.plans import directory, hierarchy, hooks, hygiene, ingest, pulls, reports, roles, social, work_items
-from forgepulse.sources.store import TableStore, new_run_id
+from forgepulse.plans import directory, hierarchy, hooks, hygiene, ingest, loads, reports, roles, social
 from forgepulse.sources.tables import RawTables
+from forgepulse.sources.warehouse import Warehouse
 
 
-def stage_hooks(raw: RawTables, store: TableStore, run_id: str) -> DataFrame:
-    """Parse the queue once and keep the routed, shredded rows as a staged table."""
-    parsed = hooks.parse_hooks(raw.raw_hooks).withColumn("message_sha", F.sha2("message", 256))
-    staged = parsed.select("hook_id", "received_at", "message", "message_sha", "route", "event", "v")
-    store.write("staged_hooks", staged, run_id, partition_by=["route"])
-    return store.read("staged_hooks")
+def ingest_hooks(store: Warehouse, raw_hooks: DataFrame, api_responses: DataFrame) -> DataFrame:
+    """Route and shred every queued hook; keep ``pr_events``, ``work_items``, ``hook_rejects`` and the ledger current.
 
-
-def ingest_hooks(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
-                 run_id: str | None = None) -> dict[str, DataFrame]:
-    """Route and shred every queued hook; write pr_events, work_items, rejects and the ledger."""
-    raw = RawTables(spark, tables_dir)
-    store = store or TableStore.on_shared_dir(spark)
-    run_id = run_id or new_run_id()
-    parsed = stage_hooks(raw, store, run_id)
-    candidates = pulls.pr_candidates(hooks.shred_pr(parsed, carry=("message_sha",)),
-                                     pulls.backfill_prs(raw.api_responses))
-    written = {
-        "pr_events": (pulls.merge_pr_events(candidates).withColumn("event_date", F.to_date("event_ts")),
-                      ["event_date"]),
-        "work_items": (work_items.unified_work_items(work_items.upsert_work_items(hooks.shred_jira(parsed)),
-                                                     work_items.patch_work_items(hooks.shred_boards(parsed))), None),
-        "hook_rejects": (hooks.rejected_hooks(parsed), None),
-        "hook_ledger": (hooks.hook_outcomes(parsed), None),
-    }
-    out = {}
-    for name, (df, parts) in written.items():
-        store.write(name, df, run_id, partition_by=parts)
-        out[name] = store.read(name)
-    return out
+    Returns the ledger of all inputs so far.
+    """
+    parsed = hooks.parse_hooks(raw_hooks).withColumn("message_sha", F.sha2("message", 256))
+    # The queue is parsed once; every later step reads the routes it needs.
+    store.replace("staged_hooks", parsed.select("hook_id", "received_at", "message", "message_sha", "route", "event",
+                                                "v"), ["route"])
+    parsed = store.read("staged_hooks")
+    loads.add_changes(store, parsed, api_responses)
+    prs = loads.pull_request_changes(parsed, api_responses).select(*loads.PULL_REQUEST).distinct()
+    loads.merge_pull_requests(store, store.read("pr_changes"), prs)
+    loads.merge_work_items(store, store.read("jira_changes"), store.read("boards_changes"),
+                           loads.work_item_keys(*loads.work_item_changes(parsed)))
+    received = F.to_date("received_at")
+    store.append("hook_rejects", hooks.rejected_hooks(parsed).withColumn("day", received), ["hook_id"], "day")
+    return store.append("hook_ledger", hooks.hook_outcomes(parsed).withColumn("day", received), ["hook_id"],
+                        "day").drop("day")
 
 
 def ingest_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_hooks(spark, tables_dir)["hook_ledger"]
+    raw = RawTables(spark, tables_dir)
+    return ingest_hooks(loads.warehouse_of(spark, tables_dir, "hooks"), raw.raw_hooks, raw.api_responses)
 
 
-def refresh_all(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Rebuild every current table in dependency order; one row per written table with its row count.
+def refresh_all(store: Warehouse, raw: RawTables) -> DataFrame:
+    """Bring every current table up to date in dependency order; one row per table with its row count.
 
-    Tables named after their job hold what this input gives. ``repos``, ``developers``, ``org_links``,
-    ``jira_users`` and ``user_orgs`` also keep the rows of earlier inputs, and logs (``landed_hooks``,
-    ``status_log``, ``report_saves``, ``role_decisions``, ``kudos``, ``watchers``) only grow.
+    Users, roles, charts and reports come from the logs of all inputs so far. Directories that the
+    landed pages list (``repos``, ``developers``, ``org_links``, ``jira_users``) keep the rows of
+    earlier inputs; the tables named after their job hold what this input gives.
     """
-    raw = RawTables(spark, tables_dir)
-    store = store or TableStore.on_shared_dir(spark)
-    run_id = new_run_id()
     counts: list[tuple[str, int]] = []
 
-    def put(name: str, df: DataFrame, parts=None, rejects: DataFrame | None = None) -> DataFrame:
-        counts.append((name, store.write(name, df, run_id, partition_by=parts)))
-        table = store.read(name)
+    def put(name: str, df: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+        counts.append((name, store.replace(name, df)))
         if rejects is not None:
-            store.write(f"{name}_rejects", rejects, run_id)
-        return table
+            store.replace(f"{name}_rejects", rejects)
+        return store.read(name)
+
+    def log(name: str, df: DataFrame, keys: list[str], time: str) -> DataFrame:
+        return store.append(name, df.withColumn("day", F.to_date(time)), keys, "day").drop("day")
 
-    hook_tables = ingest_hooks(spark, tables_dir, store, run_id)
-    counts.append(("ingest_hooks", hook_tables["hook_ledger"].count()))
-    counts.append(("merge_pr_events", hook_tables["pr_events"].count()))
+    ledger = ingest_hooks(store, raw.raw_hooks, raw.api_responses)
+    counts += [("ingest_hooks", ledger.count()), ("merge_pr_events", store.read("pr_events").count())]
+    log("landed_hooks", hooks.land_hooks(raw.raw_hooks).drop("received_date"), ["hook_id"], "received_at")
     api = raw.api_responses
-    store.append("landed_hooks", hooks.land_hooks(raw.raw_hooks), ["hook_id"], run_id, ["received_date"])
-    store.append("status_log", ingest.ingest_status_log(api), ["response_id"], run_id)
+    log("status_log", ingest.ingest_status_log(api), ["response_id"], "logged_at")
     repos = put("ingest_repos", ingest.ingest_repos(api), rejects=ingest.ingest_status_log(api))
-    store.upsert("repos", repos, ["git_org", "repo_id"], run_id)
-    developers = put("ingest_developers", ingest.ingest_developers(api))
-    store.upsert("developers", developers, ["git_org", "login"], run_id)
-    links = put("ingest_org_links", ingest.ingest_org_links(api))
-    store.upsert("org_links", links, ["tenant", "git_org"], run_id)
-    jira_users = put("ingest_jira_users", ingest.ingest_jira_users(api))
-    store.upsert("jira_users", jira_users, ["owner_id", "site_id", "account_id"], run_id)
-    profiles = directory.normalize_profiles(raw.sign_ins)
+    for table, name, rows, keys in (
+            ("repos", None, repos, ["git_org", "repo_id"]),
+            ("developers", "ingest_developers", ingest.ingest_developers(api), ["git_org", "login"]),
+            ("org_links", "ingest_org_links", ingest.ingest_org_links(api), ["tenant", "git_org"]),
+            ("jira_users", "ingest_jira_users", ingest.ingest_jira_users(api), ["owner_id", "site_id", "account_id"])):
+        store.upsert(table, put(name, rows) if name else rows, keys)
+    profiles = log("profiles", directory.normalize_profiles(raw.sign_ins), ["sign_in_id"], "signed_in_at")
+    links = log("link_requests", raw.identity_links, ["link_id"], "requested_at")
     users = put("upsert_users", directory.upsert_users(profiles))
-    put("link_identities", directory.link_identities(users, raw.identity_links))
-    tenants = put("assign_tenants", directory.assign_tenants(profiles))
-    git_orgs = put("assign_git_orgs", directory.assign_git_orgs(raw.org_grants))
-    store.upsert("user_orgs", tenants.unionByName(git_orgs), ["email", "org", "org_type"], run_id)
-    decisions = roles.authorize_changes(raw.role_changes)
-    store.append("role_decisions", decisions, ["change_id"], run_id)
-    held = put("apply_role_changes", roles.apply_role_changes(raw.role_changes),
+    put("link_identities", directory.link_identities(users, links))
+    put("assign_tenants", directory.assign_tenants(profiles))
+    put("assign_git_orgs", directory.assign_git_orgs(log("org_grants", raw.org_grants, ["grant_id"], "granted_at")))
+    changes = log("role_requests", raw.role_changes, ["change_id"], "requested_at")
+    decisions = roles.authorize_changes(changes)
+    held = put("apply_role_changes", roles.apply_role_changes(changes),
                rejects=decisions.filter(F.col("decision").isin("invalid", "unauthorized")))
-    saves = hierarchy.chart_saves(raw.org_charts, held)
-    charts = put("current_org_charts", hierarchy.current_org_charts(raw.org_charts, held),
-                 rejects=saves.filter(~F.col("authorized")))
-    nodes, walk = hierarchy.org_nodes(charts)
-    edges = hierarchy.org_edges(nodes, walk)
-    # All edges are written anew from the current charts, so a run stopped before this point leaves nothing stale.
-    put("replace_org_edges", edges, rejects=hierarchy.unreachable_nodes(nodes))
-    store.append("report_saves", reports.distinct_changes(raw.report_changes), ["report_id", "change_seq"], run_id)
-    store.append("kudos", social.add_kudos(raw.kudos), ["kudos_id"], run_id)
-    store.append("watchers", social.add_watchers(raw.watchers), ["tenant", "git_org", "watcher", "target"], run_id)
-    store.write("repo_collections", social.repo_collections(raw.repo_collections), run_id)
-    store.write("subscriptions", social.subscription_state(raw.subscription_changes), run_id)
-    put("upsert_status_reports", reports.upsert_status_reports(raw.report_changes))
+    saves = log("chart_saves", raw.org_charts, ["tenant", "saved_by", "saved_at", "chart_json"], "saved_at")
+    store.replace("staged_charts", hierarchy.current_org_charts(saves, held))
+    charts = store.read("staged_charts")
+    # Edges go first: a run that stops here still sees which charts changed when it starts again.
+    edges, changed = None, charts
+    if store.exists("current_org_charts") and store.exists("replace_org_edges"):
+        edges = store.read("replace_org_edges")
+        tenants = hierarchy.changed_tenants(store.read("current_org_charts"), charts)
+        changed = charts.join(tenants, "tenant", "left_semi")
+    nodes, walk = hierarchy.org_nodes(changed)
+    new_edges = hierarchy.org_edges(nodes, walk)
+    put("replace_org_edges", new_edges if edges is None else hierarchy.replace_edges(edges, new_edges, tenants),
+        rejects=hierarchy.unreachable_nodes(nodes))
+    put("current_org_charts", charts, rejects=hierarchy.chart_saves(saves, held).filter(~F.col("authorized")))
+    log("kudos", social.add_kudos(raw.kudos), ["kudos_id"], "sent_at")
+    store.replace("watchers", social.add_watchers(log("watcher_settings", raw.watchers, [
+        "tenant", "git_org", "watcher", "target", "set_at"], "set_at")))
+    store.replace("repo_collections", social.repo_collections(log("collection_changes", raw.repo_collections, [
+        "owner", "git_org", "collection", "repo", "added_at"], "added_at")))
+    store.replace("subscriptions", social.subscription_state(log(
+        "subscription_changes", raw.subscription_changes, ["subscription_id", "change_seq"], "changed_at")))
+    put("upsert_status_reports", reports.upsert_status_reports(
+        log("report_saves", raw.report_changes, ["report_id", "change_seq"], "changed_at")))
     put("hygiene_scorecard", hygiene.hygiene_scorecard(api, repos))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return store.spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def refresh_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh_all(spark, tables_dir)
+    return refresh_all(loads.warehouse_of(spark, tables_dir, "tables"), RawTables(spark, tables_dir))

@@ -59,7 +59,7 @@ link_names AS (
     FROM link_rows GROUP BY email
 ),
 users AS (
-    SELECT u.email, u.user_name, u.display_name, u.photo, u.last_updated,
+    SELECT u.email, u.user_name, u.display_name, u.profile_url, u.photo, u.last_updated,
            l.git_user_name, l.jira_user_name, l.boards_user_name
     FROM users_base u LEFT JOIN link_names l ON l.email = u.email
 ),

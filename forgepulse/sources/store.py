@@ -1,26 +1,8 @@
-"""Versioned tables on a shared folder.
-
-Parquet has no in-place update, so every job writes its table as a new
-version folder ``<root>/<table>/v=<run_id>`` and then appends one row to the
-commit log ``<root>/_commits``. The current version of a table is the newest
-committed one. A run that stops half way leaves an uncommitted folder that no
-reader ever sees; rerunning writes a fresh version with the same content.
-
-Logs grow by appending: each run commits only the rows whose keys no earlier run
-holds, and the log is all committed folders together.
-"""
+"""The folder that the whole cluster shares."""
 
 from __future__ import annotations
 
-import datetime as _dt
-import uuid
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-COMMIT_SCHEMA = "table_name string, run_id string, path string, row_count bigint, committed_at timestamp"
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,96 +25,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table's folder exists; a store that cannot be read raises instead of looking empty."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
-
-
-def without_keys(rows: DataFrame, held: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``rows`` whose ``keys`` do not occur in ``held``; nulls are equal."""
-    same = reduce(and_, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys])
-    return rows.alias("a").join(held.select(*keys).alias("b"), same, "left_anti")
-
-
-def new_run_id() -> str:
-    now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    return f"{now}-{uuid.uuid4().hex[:8]}"
-
-
-class TableStore:
-    """Current tables of one warehouse folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @classmethod
-    def on_shared_dir(cls, spark: SparkSession, name: str = "warehouse") -> TableStore:
-        return cls(spark, f"{shared_dir(spark)}/forgepulse/{name}")
-
-    def _commits(self) -> DataFrame | None:
-        path = f"{self.root}/_commits"
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
-
-    def write(self, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None,
-              row_count: int | None = None) -> int:
-        """Write ``df`` as version ``run_id`` of ``table``, commit it and return its row count."""
-        path = f"{self.root}/{table}/v={run_id}"
-        if partition_by:
-            # Rows of one folder meet in few tasks, and large folders are split, so files are neither tiny nor huge.
-            df = df.hint("rebalance", *[F.col(c) for c in partition_by])
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        written = self.spark.read.schema(df.schema).parquet(path)
-        count = row_count if row_count is not None else written.count()
-        commit = self.spark.createDataFrame(
-            [(table, run_id, path, int(count), _dt.datetime.now(_dt.timezone.utc))], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
-        return int(count)
-
-    def upsert(self, table: str, df: DataFrame, keys: list[str], run_id: str) -> int:
-        """Write a version with the rows of ``df`` and the current rows whose keys ``df`` does not have."""
-        if self.exists(table):
-            df = df.unionByName(without_keys(self.read(table), df, keys))
-        return self.write(table, df, run_id)
-
-    def append(self, table: str, df: DataFrame, keys: list[str], run_id: str,
-               partition_by: list[str] | None = None) -> int:
-        """Commit the rows of ``df`` whose keys the log does not hold yet; return their number."""
-        if self._log_paths(table):
-            df = without_keys(df, self.read_log(table), keys)
-        return self.write(table, df, run_id, partition_by)
-
-    def _log_paths(self, table: str) -> list[str]:
-        """Committed folders of ``table`` that hold rows, one per run."""
-        held = self.commits().filter((F.col("table_name") == table) & (F.col("row_count") > 0))
-        return [r["path"] for r in held.select("path").distinct().collect()]
-
-    def read_log(self, table: str) -> DataFrame:
-        """All rows appended to ``table``."""
-        paths = self._log_paths(table)
-        if not paths:
-            return self.read(table)
-        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths).drop("v")
-
-    def current_path(self, table: str) -> str | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = (commits.filter(F.col("table_name") == table)
-               .orderBy(F.col("run_id").desc()).select("path").first())
-        return row["path"] if row else None
-
-    def read(self, table: str) -> DataFrame:
-        path = self.current_path(table)
-        if path is None:
-            raise KeyError(f"no committed version of {table} under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def exists(self, table: str) -> bool:
-        return self.current_path(table) is not None
-
-    def commits(self) -> DataFrame:
-        commits = self._commits()
-        if commits is None:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return commits

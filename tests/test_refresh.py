@@ -1,22 +1,69 @@
-"""A second full refresh on the same input writes identical tables and counts."""
+"""Stored tables are the same after one input, after its parts in any order, and after a repeated run."""
 
 import os
-import tempfile
+import uuid
+from datetime import datetime
 
-from forgepulse.plans import refresh
-from forgepulse.sources.store import TableStore
+import pytest
+from pyspark.sql import functions as F
 
+from forgepulse.plans import hooks, loads, pulls, refresh, work_items
+from forgepulse.sources.tables import RawTables
+from forgepulse.sources.warehouse import Warehouse
 
-def test_refresh_twice_is_identical(spark, data_root):
-    tables = os.path.join(data_root, "sf0.001")
-    store = TableStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    first = {r["table_name"]: r["row_count"] for r in refresh.refresh_all(spark, tables, store).collect()}
-    pr_first = sorted(map(tuple, store.read("pr_events").drop("event_date").collect()), key=repr)
-    edges_first = sorted(map(tuple, store.read("replace_org_edges").collect()), key=repr)
-    second = {r["table_name"]: r["row_count"] for r in refresh.refresh_all(spark, tables, store).collect()}
-    assert first == second
+
+@pytest.fixture()
+def new_store(spark):
+    return lambda: Warehouse(spark, f"test_{uuid.uuid4().hex}")
+
+
+def contents(df):
+    return sorted(map(repr, df.select(*sorted(df.columns)).collect()))
+
+
+def test_refresh_twice_is_identical(spark, data_root, new_store):
+    raw, store = RawTables(spark, os.path.join(data_root, "sf0.001")), new_store()
+    first = {r["table_name"]: r["row_count"] for r in refresh.refresh_all(store, raw).collect()}
+    tables = ("pr_events", "work_items", "replace_org_edges", "upsert_users", "current_org_charts")
+    before = {name: contents(store.read(name)) for name in tables}
+    assert {r["table_name"]: r["row_count"] for r in refresh.refresh_all(store, raw).collect()} == first
     assert len(first) == 15
-    assert sorted(map(tuple, store.read("pr_events").drop("event_date").collect()), key=repr) == pr_first
-    assert sorted(map(tuple, store.read("replace_org_edges").collect()), key=repr) == edges_first
-    versions = store.commits().filter("table_name = 'pr_events'").select("run_id").distinct().count()
-    assert versions == 2
+    assert {name: contents(store.read(name)) for name in tables} == before
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_two_halves_leave_the_tables_of_the_whole(spark, data_root, new_store, order):
+    raw, store = RawTables(spark, os.path.join(data_root, "sf0.001")), new_store()
+    for half in order:
+        ledger = refresh.ingest_hooks(store, raw.raw_hooks.filter(F.abs(F.hash("hook_id")) % 2 == half),
+                                      raw.api_responses.filter(F.col("response_id") % 2 == half))
+    assert contents(store.read("pr_events").drop("event_date")) == contents(pulls.pr_events_of(raw))
+    assert contents(store.read("work_items")) == contents(work_items.items_of(raw))
+    assert contents(ledger) == contents(hooks.hook_outcomes(hooks.parse_hooks(raw.raw_hooks)))
+
+
+HOOK = ('{"action": "%s", "number": 1, "organization": {"login": "Org"}, "pull_request": {"state": "open", '
+        '"created_at": "2026-03-02T10:00:00Z", "title": "%s", "user": {"login": "ann"}, '
+        '"base": {"repo": {"name": "app"}}}}')
+
+
+def test_weekly_loads_count_new_and_changed_rows(spark, new_store):
+    # Made-up webhooks: an open, an earlier copy of it that comes a week late, and a close.
+    rows = [(1, datetime(2026, 3, 3, 12), HOOK % ("opened", "First")),
+            (2, datetime(2026, 3, 10, 12), HOOK % ("opened", "First")),
+            (3, datetime(2026, 3, 10, 13), HOOK % ("closed", "First")),
+            (4, datetime(2026, 3, 24, 12), "{}")]
+    queue = spark.createDataFrame(rows, "hook_id bigint, received_at timestamp, message string")
+    page = ('{"data": {"viewer": {"organization": {"repository": {"pullRequests": {"nodes": [{"url": '
+            '"https://git.example/org/app/pull/2", "state": "OPEN", "title": "%s", "createdAt": "2026-03-01T00:00:00Z", '
+            '"author": {"login": "bob"}}]}}}}}}')
+    pages = spark.createDataFrame(
+        [(i, "pull_requests", "o", "org", "app", None, 200, page % title, datetime(2026, 3, day))
+         for i, title, day in ((1, "Old", 4), (2, "New", 18))],
+        "response_id bigint, kind string, owner string, org string, repo string, path string, status_code int, "
+        "body string, fetched_at timestamp")
+    store = new_store()
+    expected = [("2026-03-02", 2, 0, 2), ("2026-03-09", 1, 0, 3), ("2026-03-16", 0, 1, 3), ("2026-03-23", 0, 0, 3)]
+    for _ in range(2):
+        found = loads.incremental_loads(store, queue, pages).filter("table_name = 'pr_events'").orderBy("week").collect()
+        assert [(str(r["week"]), r["inserted"], r["changed"], r["total"]) for r in found] == expected
