@@ -3,13 +3,12 @@ branch-protection responses, a score and a display matrix."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import base64_text, norm
 from forgepulse.functions.yaml_lists import ci_lists
-from forgepulse.operators.json_parse import parse_object
-from forgepulse.operators.merge import pick_row
+from forgepulse.operators.json_parse import parse_once
 from forgepulse.plans import ingest
 from forgepulse.sources.tables import RawTables
 
@@ -33,36 +32,105 @@ CHECKS = [
 ]
 
 
-def _repo_responses(api: DataFrame, repos: DataFrame, kind: str) -> DataFrame:
-    rows = api.filter(F.col("kind") == kind).withColumn("git_org", norm("org"))
-    keys = repos.select("git_org", "repo_id", "repo")
-    return keys.join(rows.drop("repo_id") if "repo_id" in rows.columns else rows, ["git_org", "repo"])
+def response_checks(responses: DataFrame) -> DataFrame:
+    """Adds to every file and branch-protection response what it says, as ``owners``, ``protection``, ``package``, ``ci``.
 
+    Each is a struct that starts with the time and id of the response, so the greatest is the latest
+    answer; it is null where the response is about something else or no answer.
+    """
+    is_file, ok = F.col("kind") == "file", F.col("status_code") == 200
 
-def file_answers(api: DataFrame, repos: DataFrame, file_name: str) -> DataFrame:
-    """Latest 200 or 404 answer per repository for one root file: ``(git_org, repo_id, status_code, text)``."""
-    rows = _repo_responses(api, repos, "file").filter(
-        F.col("path").endswith("/contents/" + file_name) & F.col("status_code").isin(200, 404))
-    latest = pick_row(rows, ["git_org", "repo_id"], [("fetched_at", "desc"), ("response_id", "desc")],
-                      ["git_org", "repo_id", "status_code", "body"])
-    content = F.try_variant_get(F.try_parse_json("body"), "$.content", "string")
-    return latest.select("git_org", "repo_id", "status_code",
-                         F.when(F.col("status_code") == 200, base64_text(content)).alias("text"))
+    def about(name: str) -> Column:
+        return is_file & F.col("path").endswith("/contents/" + name) & F.col("status_code").isin(200, 404)
+
+    answer = F.try_parse_json("body")
+    message = F.try_variant_get(answer, "$.message", "string")
+    protected = F.when(ok, F.lit(True)).when(
+        (F.col("status_code") == 404) & (message == "Branch not protected"), F.lit(False))
+    text = base64_text(F.try_variant_get(answer, "$.content", "string"))
+    rows = responses.withColumn("git_org", norm("org")).withColumn("_ci", ci_lists(
+        F.when(about(".travis.yml") & ok, F.coalesce(text, F.lit("")))))
+    rows = parse_once(rows, F.when(about("package.json") & ok, text), "_doc", objects_only=True)
+
+    scripts = F.try_variant_get("_doc", "$.scripts", "variant")
+    has_scripts = F.coalesce(ok & F.try_variant_get("_doc", "$.scripts", "map<string,variant>").isNotNull(), F.lit(False))
+    package = [ok.alias("has_package_json"), has_scripts.alias("has_scripts"), *[
+        F.when(has_scripts, _script_set(scripts, name)).alias(f"has_script_{name}") for name in QUALITY_SCRIPTS]]
+    install, script = F.col("_ci.install"), F.col("_ci.script")
+    ci = [ok.alias("has_travis"), *[
+        F.when(ok, F.when(F.col("_ci.valid"), _matches(lists, commands)).otherwise(F.lit(False))).alias(name)
+        for name, lists, commands in (
+            ("has_travis_test", [install, script], TEST_COMMANDS),
+            ("has_travis_coverage", [install, script], COVERAGE_COMMANDS),
+            ("has_travis_lint", [install, script], LINT_COMMANDS), ("has_travis_codecov", [script], CODECOV_COMMANDS))]]
+    topics = {"owners": (about("CODEOWNERS"), [ok.alias("has_code_owners")]),
+              "protection": (F.col("kind") == "branch_protection", [protected.alias("has_branch_protection")]),
+              "package": (about("package.json"), package), "ci": (about(".travis.yml"), ci)}
+    return rows.select(*responses.columns, "git_org", *[
+        F.when(topic, F.struct("fetched_at", "response_id", *flags)).alias(name)
+        for name, (topic, flags) in topics.items()])
+
+
+TOPICS = ("owners", "protection", "package", "ci")
+
+
+def _checks() -> list[Column]:
+    """The check columns from the latest answer of each topic; a repository without an answer lacks the file."""
+    topic = {"has_code_owners": "owners", "has_branch_protection": "protection"} | {
+        column: "ci" if column.startswith("has_travis") else "package" for _, column in CHECKS[2:]}
+    present = ("has_code_owners", "has_package_json", "has_scripts", "has_travis")
+    return [(F.coalesce(F.col(f"{topic[c]}.{c}"), F.lit(False)) if c in present else F.col(f"{topic[c]}.{c}")).alias(c)
+            for _, c in CHECKS]
+
+
+def _score() -> Column:
+    return sum(F.coalesce(F.col(c).cast("int"), F.lit(0)) for _, c in CHECKS).cast("int").alias("score")
+
+
+def hygiene_scorecard(api: DataFrame, repos: DataFrame) -> DataFrame:
+    """All checks of every repository and how many are true, from one pass over the landed responses."""
+    latest = response_checks(api.filter(F.col("kind").isin("file", "branch_protection"))).groupBy("git_org", "repo").agg(
+        *[F.max(topic).alias(topic) for topic in TOPICS])
+    checked = repos.select("git_org", "repo_id", "repo").join(latest, ["git_org", "repo"], "left").select(
+        "git_org", "repo_id", "repo", *_checks())
+    return checked.select("*", _score())
+
+
+def _columns_of(api: DataFrame, repos: DataFrame, *names: str, start: str = "") -> DataFrame:
+    card = hygiene_scorecard(api, repos)
+    return card.select("git_org", "repo_id", *names, *[c for _, c in CHECKS if start and c.startswith(start)])
 
 
 def hygiene_governance(api: DataFrame, repos: DataFrame) -> DataFrame:
-    owners = file_answers(api, repos, "CODEOWNERS").select("git_org", "repo_id", F.col("status_code").alias("_co"))
-    prot = _repo_responses(api, repos, "branch_protection")
-    latest = pick_row(prot, ["git_org", "repo_id"], [("fetched_at", "desc"), ("response_id", "desc")],
-                      ["git_org", "repo_id", "status_code", "body"])
-    message = F.try_variant_get(F.try_parse_json("body"), "$.message", "string")
-    protected = (F.when(F.col("status_code") == 200, F.lit(True))
-                 .when((F.col("status_code") == 404) & (message == "Branch not protected"), F.lit(False)))
-    prot = latest.select("git_org", "repo_id", protected.alias("has_branch_protection"))
-    out = repos.select("git_org", "repo_id", "repo").join(owners, ["git_org", "repo_id"], "left").join(
-        prot, ["git_org", "repo_id"], "left")
-    return out.select("git_org", "repo_id", "repo", F.coalesce(F.col("_co") == 200, F.lit(False)).alias(
-        "has_code_owners"), "has_branch_protection")
+    return _columns_of(api, repos, "repo", "has_code_owners", "has_branch_protection")
+
+
+def hygiene_package(api: DataFrame, repos: DataFrame) -> DataFrame:
+    return _columns_of(api, repos, "has_package_json", start="has_script")
+
+
+def hygiene_ci(api: DataFrame, repos: DataFrame) -> DataFrame:
+    return _columns_of(api, repos, start="has_travis")
+
+
+def repo_hygiene_trend(hygiene_scans: DataFrame) -> DataFrame:
+    """The scorecard of every repository as of each scan that asked for it, and how its score moved.
+
+    Answers of earlier scans hold until a later one replaces them; failed fetches (401 and 5xx) are no answers.
+    Later scans never change the rows of earlier ones.
+    """
+    failed = (F.col("status_code") == 401) | (F.col("status_code") >= 500)
+    # A failed response still shows that the scan asked for the repository.
+    usable = hygiene_scans.withColumn("kind", F.when(~failed, F.col("kind")))
+    asked = response_checks(usable).groupBy("git_org", "scan_id", "repo").agg(
+        F.min("fetched_at").alias("asked_at"), *[F.max(topic).alias(topic) for topic in TOPICS])
+    scan = Window.partitionBy("git_org", "scan_id")
+    order = Window.partitionBy("git_org", "repo").orderBy("scanned_at", "scan_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = asked.withColumn("scanned_at", F.min("asked_at").over(scan)).select(
+        "git_org", "scan_id", "repo", "scanned_at", *[F.max(topic).over(so_far).alias(topic) for topic in TOPICS])
+    card = known.select("git_org", "scan_id", "repo", "scanned_at", *_checks()).select("*", _score())
+    return card.withColumn("score_change", F.col("score") - F.lag("score").over(order))
 
 
 def _script_set(scripts: Column, name: str) -> Column:
@@ -71,21 +139,6 @@ def _script_set(scripts: Column, name: str) -> Column:
                                                                   F.lit("")) != "")
 
 
-def hygiene_package(api: DataFrame, repos: DataFrame) -> DataFrame:
-    ans = file_answers(api, repos, "package.json")
-    ans = ans.withColumn("_doc", parse_object("text"))
-    scripts_obj = F.try_variant_get(F.col("_doc"), "$.scripts", "map<string,variant>").isNotNull()
-    ans = ans.withColumn("_has_scripts", scripts_obj).withColumn(
-        "_scripts", F.when(scripts_obj, F.try_variant_get(F.col("_doc"), "$.scripts", "variant")))
-    has_pkg = F.coalesce(F.col("status_code") == 200, F.lit(False))
-    has_scripts = has_pkg & F.coalesce(F.col("_has_scripts"), F.lit(False))
-    out = repos.select("git_org", "repo_id").join(ans, ["git_org", "repo_id"], "left")
-    cols = [has_pkg.alias("has_package_json"), has_scripts.alias("has_scripts")]
-    for name in QUALITY_SCRIPTS:
-        cols.append(F.when(has_scripts, _script_set(F.col("_scripts"), name)).alias(f"has_script_{name}"))
-    return out.select("git_org", "repo_id", *cols)
-
-
 def _matches(lists: list[Column], commands: list[str]) -> Column:
     wanted = F.array(*[F.lit(c) for c in commands])
     hit = F.lit(False)
@@ -94,34 +147,6 @@ def _matches(lists: list[Column], commands: list[str]) -> Column:
     return hit
 
 
-def hygiene_ci(api: DataFrame, repos: DataFrame) -> DataFrame:
-    ans = file_answers(api, repos, ".travis.yml")
-    ans = ans.withColumn("_ci", F.when(F.col("status_code") == 200, ci_lists(F.coalesce("text", F.lit("")))))
-    has = F.coalesce(F.col("status_code") == 200, F.lit(False))
-    valid = F.col("_ci.valid")
-    install, script = F.col("_ci.install"), F.col("_ci.script")
-
-    def flag(lists, commands):
-        return F.when(has, F.when(valid, _matches(lists, commands)).otherwise(F.lit(False)))
-
-    out = repos.select("git_org", "repo_id").join(ans, ["git_org", "repo_id"], "left")
-    return out.select(
-        "git_org", "repo_id", has.alias("has_travis"),
-        flag([install, script], TEST_COMMANDS).alias("has_travis_test"),
-        flag([install, script], COVERAGE_COMMANDS).alias("has_travis_coverage"),
-        flag([install, script], LINT_COMMANDS).alias("has_travis_lint"),
-        flag([script], CODECOV_COMMANDS).alias("has_travis_codecov"))
-
-
-def hygiene_scorecard(api: DataFrame, repos: DataFrame) -> DataFrame:
-    gov = hygiene_governance(api, repos)
-    pkg = hygiene_package(api, repos)
-    ci = hygiene_ci(api, repos)
-    out = gov.join(pkg, ["git_org", "repo_id"]).join(ci, ["git_org", "repo_id"])
-    score = sum(F.coalesce(F.col(c).cast("int"), F.lit(0)) for _, c in CHECKS)
-    return out.select("git_org", "repo_id", "repo", *[c for _, c in CHECKS], score.cast("int").alias("score"))
-
-
 def hygiene_matrix(scorecard: DataFrame) -> DataFrame:
     """Long-form matrix: one cell per (org, check, repository)."""
     pairs = ", ".join(f"'{name}', {i + 1}, {c}" for i, (name, c) in enumerate(CHECKS))
@@ -158,3 +183,7 @@ def hygiene_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hygiene_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hygiene_matrix(hygiene_scorecard(*_inputs(spark, tables_dir)))
+
+
+def repo_hygiene_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repo_hygiene_trend(RawTables(spark, tables_dir).hygiene_scans)

@@ -16,6 +16,10 @@ RAW_SCHEMAS: dict[str, str] = {
         "response_id bigint, kind string, owner string, org string, repo string, path string, "
         "status_code int, body string, fetched_at timestamp"
     ),
+    "hygiene_scans": (
+        "response_id bigint, scan_id bigint, kind string, owner string, org string, repo string, path string, "
+        "status_code int, body string, fetched_at timestamp"
+    ),
     "sign_ins": "sign_in_id bigint, provider string, signed_in_at timestamp, profile string",
     "identity_links": (
         "link_id bigint, email string, tenant string, git_user_name string, jira_user_name string, "

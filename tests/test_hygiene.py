@@ -62,3 +62,31 @@ def test_scorecard(spark):
     assert len(matrix) == 45
     assert [(m["repo"], m["col_order"], m["cell"]) for m in matrix[:3]] == [("a", 1, "Y"), ("b", 2, "N"), ("c", 3, "N")]
     assert [m["cell"] for m in matrix if m["check_name"] == "hasBranchProtection"] == ["Y", "N", ""]
+
+
+SCANS = API.replace("kind", "scan_id bigint, kind")
+
+
+def _scanned(scan, row, at):
+    return (row[0], scan, *row[1:-1], at)
+
+
+def test_trend_keeps_answers_until_a_later_scan_replaces_them(spark):
+    first, second, third = datetime(2026, 3, 1), datetime(2026, 3, 9), datetime(2026, 3, 20)
+    failed = (6, "file", "o@x", "ORG ", "a", "repos/Org/a/contents/CODEOWNERS", 500, "oops", None)
+    scans = [
+        _scanned(7, _file(1, "a", "CODEOWNERS", "* @x"), first), _scanned(7, _prot(2, "a", 200), first),
+        _scanned(7, _file(3, "b", "CODEOWNERS", "", status=404), first),
+        # A lower number but a later time; the owners file cannot be read now, and protection is gone.
+        _scanned(5, failed, second), _scanned(5, _prot(8, "a", 404, "Branch not protected"), second),
+    ]
+    later = [_scanned(9, _file(10, "a", "CODEOWNERS", "", status=404), third), _scanned(9, _prot(11, "a", 401), third),
+             _scanned(9, _file(12, "a", "package.json", json.dumps({"scripts": {"test": "x"}})), third)]
+    columns = ["git_org", "scan_id", "repo", "scanned_at", "has_code_owners", "has_branch_protection", "score",
+               "score_change"]
+    before = [
+        ("org", 5, "a", second, True, False, 1, -1), ("org", 7, "a", first, True, True, 2, None),
+        ("org", 7, "b", first, False, None, 0, None)]
+    for rows_, expected in ((scans, before), (scans + later, [*before, ("org", 9, "a", third, False, False, 3, 2)])):
+        found = hygiene.repo_hygiene_trend(spark.createDataFrame(rows_, SCANS)).select(*columns).collect()
+        assert sorted(map(tuple, found), key=lambda r: r[:3]) == expected
