@@ -1,10 +1,11 @@
-"""Tree walks as level-by-level joins.
+"""Tree walks as joins.
 
-Each level is one distributed join of the current frontier with the node or
+The walk from the root takes one level at a time: each level is one distributed join of the current frontier with the node or
 edge table, so the work is proportional to (nodes x depth) and the number of
 Spark jobs to the depth of the deepest tree. Each level is checkpointed to
 the shared folder, so lineage and plans never grow with the depth and a lost
-executor only recomputes the current level.
+executor only recomputes the current level. The closure of all chains needs no
+levels and doubles their length each round instead.
 """
 
 from __future__ import annotations
@@ -62,26 +63,24 @@ def descend_from_root(nodes: DataFrame, root_key: int = 1) -> DataFrame:
 def ancestor_closure(edges: DataFrame) -> DataFrame:
     """``(tenant, ancestor, descendant, depth)`` for every chain of ``employee -> manager`` links.
 
-    A chain stops at a null manager and never revisits a person, so even
-    inconsistent edges that loop terminate; self pairs are never produced.
+    Each round doubles the length of the chains: the longest ones found so far
+    are continued by all known ones, so the rounds grow with the logarithm of the
+    depth. ``depth`` is the shortest chain's; links that loop end where they
+    bring nothing new, and self pairs are never produced.
     """
-    links = edges.filter(F.col("manager").isNotNull() & (F.col("manager") != F.col("employee"))).select(
-        "tenant", "employee", "manager").persist()
-    frontier = links.select("tenant", F.col("employee").alias("descendant"), F.col("manager").alias("ancestor"),
-                            F.lit(1).alias("depth"), F.array("employee", "manager").alias("_seen"))
-    frontier = _cut(frontier)
-    levels = [frontier]
+    pairs = edges.filter(F.col("manager").isNotNull() & (F.col("manager") != F.col("employee"))).select(
+        "tenant", F.col("manager").alias("ancestor"), F.col("employee").alias("descendant"),
+        F.lit(1).alias("depth")).distinct()
+    pairs, length = _cut(pairs), 1
     while True:
-        step = links.select("tenant", F.col("employee").alias("ancestor"), F.col("manager").alias("_next"))
-        nxt = frontier.join(step, ["tenant", "ancestor"]).filter(~F.array_contains("_seen", F.col("_next")))
-        nxt = nxt.select("tenant", "descendant", F.col("_next").alias("ancestor"), (F.col("depth") + 1).alias("depth"),
-                         F.concat("_seen", F.array("_next")).alias("_seen"))
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        frontier = nxt
-    out = _collect_levels(levels)
-    links.unpersist()
-    out = out.groupBy("tenant", "ancestor", "descendant").agg(F.min("depth").cast("int").alias("depth"))
-    return out.select("tenant", "ancestor", "descendant", "depth")
+        longest = pairs.filter(F.col("depth") == length)
+        if longest.isEmpty():
+            return pairs
+        onward = pairs.select("tenant", F.col("descendant").alias("middle"), F.col("ancestor").alias("top"),
+                              F.col("depth").alias("more"))
+        longer = longest.withColumnRenamed("ancestor", "middle").join(onward, ["tenant", "middle"]).filter(
+            F.col("top") != F.col("descendant")).select("tenant", F.col("top").alias("ancestor"), "descendant",
+                                                        (F.col("depth") + F.col("more")).alias("depth"))
+        pairs = _cut(pairs.unionByName(longer).groupBy("tenant", "ancestor", "descendant").agg(
+            F.min("depth").cast("int").alias("depth")))
+        length *= 2

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from conftest import rows
 
+from forgepulse.operators import hierarchy as hierarchy_operator
 from forgepulse.plans import hierarchy
 
 CHART_COLS = "tenant string, saved_by string, saved_at timestamp, chart_json string"
@@ -86,3 +87,17 @@ def test_edges_of_changed_tenants_are_replaced(spark):
     key = ["tenant", "employee"]
     assert rows(replaced, key) == rows(fresh, key)
     assert {r["tenant"] for r in replaced.collect()} == {"t", "u"}
+
+
+def test_closure_of_a_long_chain_and_a_loop_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    cut = hierarchy_operator._cut
+    monkeypatch.setattr(hierarchy_operator, "_cut", lambda df: rounds.append(1) or cut(df))
+    chain = [("t", f"p{i}", f"p{i + 1}") for i in range(200)]
+    loop = [("u", "a", "b"), ("u", "b", "c"), ("u", "c", "a"), ("u", "a", "a"), ("u", "d", None)]
+    edges = spark.createDataFrame(chain + loop, "tenant string, employee string, manager string")
+    found = {tuple(r) for r in hierarchy_operator.ancestor_closure(edges).collect()}
+    expected = {("t", f"p{j}", f"p{i}", j - i) for i in range(201) for j in range(i + 1, 201)}
+    assert found == expected | {("u", "b", "a", 1), ("u", "c", "a", 2), ("u", "c", "b", 1), ("u", "a", "b", 2),
+                                ("u", "a", "c", 1), ("u", "b", "c", 2)}
+    assert len(rounds) <= 10
