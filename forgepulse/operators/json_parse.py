@@ -18,7 +18,8 @@ def parse_object(text: str | Column) -> Column:
     The parser stops after the first value, so the text is parsed as the only element of an array.
     """
     listed = F.concat(F.lit("["), json_object_text(text), F.lit("]"))
-    return F.try_variant_get(F.try_parse_json(listed), "$[0]", "variant")
+    values = F.try_parse_json(listed)
+    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
 
 
 def parse_once(df: DataFrame, text: str | Column, name: str = "v", objects_only: bool = False) -> DataFrame:

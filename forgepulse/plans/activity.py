@@ -142,7 +142,7 @@ def pending_pr_reviews_job(spark: SparkSession, tables_dir: str, as_of: datetime
     if as_of is None:
         newest = queue.agg(F.date_format(F.max("received_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")).first()[0]
         as_of = datetime.fromisoformat(newest or "1970-01-01T00:00:00+00:00")
-    return pending_pr_reviews(hooks.parse_hooks(queue), as_of)
+    return pending_pr_reviews(hooks.parse_hooks(queue, "pull_request"), as_of)
 
 
 def report_evidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,9 +61,9 @@ def webhook_gaps(pages: DataFrame, hook_rows: DataFrame) -> DataFrame:
 
 
 def hook_delivery_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hook_delivery_latency(hooks.parse_hooks(RawTables(spark, tables_dir).raw_hooks))
+    return hook_delivery_latency(hooks.parse_hooks(RawTables(spark, tables_dir).raw_hooks, "pull_request"))
 
 
 def webhook_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return webhook_gaps(pulls.backfill_prs(raw.api_responses), hooks.shred_pr(hooks.parse_hooks(raw.raw_hooks)))
+    return webhook_gaps(pulls.backfill_prs(raw.api_responses), hooks.shred_pr(hooks.parse_hooks(raw.raw_hooks, "pull_request")))

@@ -32,8 +32,18 @@ def _nonempty_string(v: Column, path: str) -> Column:
     return (_vtype(v, path) == "STRING") & (F.coalesce(vget(v, path), F.lit("")) != "")
 
 
-def parse_hooks(raw_hooks: DataFrame) -> DataFrame:
-    """Hooks with the parsed body ``v`` (null unless a JSON object), ``route`` and ``event``."""
+# A field that every body of a route has.
+ROUTE_FIELDS = {"jira": "webhookEvent", "boards": "subscriptionId", "pull_request": "pull_request"}
+
+
+def parse_hooks(raw_hooks: DataFrame, route: str | None = None) -> DataFrame:
+    """Hooks with the parsed body ``v`` (null unless a JSON object), ``route`` and ``event``.
+
+    Callers that want one ``route`` get all its hooks and few others, and only those bodies are parsed.
+    """
+    if route is not None:
+        # An escaped letter may hide the field's name.
+        raw_hooks = raw_hooks.filter(F.col("message").contains(ROUTE_FIELDS[route]) | F.col("message").contains("\\u"))
     hooks = parse_once(raw_hooks.select("hook_id", "received_at", "message"), "message",
                        objects_only=True)
     v = F.col("v")
@@ -224,15 +234,15 @@ def route_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shred_pr_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shred_pr(parse_hooks(RawTables(spark, tables_dir).raw_hooks)).dropDuplicates(["hook_id"])
+    return shred_pr(parse_hooks(RawTables(spark, tables_dir).raw_hooks, "pull_request")).dropDuplicates(["hook_id"])
 
 
 def shred_jira_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shred_jira(parse_hooks(RawTables(spark, tables_dir).raw_hooks)).dropDuplicates(["hook_id"])
+    return shred_jira(parse_hooks(RawTables(spark, tables_dir).raw_hooks, "jira")).dropDuplicates(["hook_id"])
 
 
 def shred_boards_hooks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shred_boards(parse_hooks(RawTables(spark, tables_dir).raw_hooks)).dropDuplicates(["hook_id"])
+    return shred_boards(parse_hooks(RawTables(spark, tables_dir).raw_hooks, "boards")).dropDuplicates(["hook_id"])
 
 
 def hook_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,12 +9,13 @@ stopped half way, runs twice or comes in other portions leaves the same tables.
 from __future__ import annotations
 
 import hashlib
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.columns import ts_lit
 from forgepulse.plans import hooks, pulls, work_items
 from forgepulse.sources.tables import RawTables
 from forgepulse.sources.warehouse import Warehouse, same_keys, with_keys, without_keys
@@ -30,6 +31,14 @@ def week_of(time: str | Column) -> Column:
     return F.to_date(F.date_trunc("week", time))
 
 
+def stage_hooks(store: Warehouse, raw_hooks: DataFrame) -> DataFrame:
+    """The parsed queue as a stored table by route, so that no later step parses a body again."""
+    parsed = hooks.parse_hooks(raw_hooks).withColumn("message_sha", F.sha2("message", 256))
+    store.replace("staged_hooks", parsed.select("hook_id", "received_at", "message", "message_sha", "route", "event",
+                                                "v"), ["route"])
+    return store.read("staged_hooks")
+
+
 def pull_request_changes(parsed_hooks: DataFrame, api_responses: DataFrame) -> DataFrame:
     """Countable pull-request rows of hooks and pages, with the ``day`` they came in."""
     rows = pulls.pr_candidates(hooks.shred_pr(parsed_hooks, carry=("message_sha",)), pulls.backfill_prs(api_responses))
@@ -82,6 +91,21 @@ def merge_pull_requests(store: Warehouse, changes: DataFrame, touched: DataFrame
     return found
 
 
+def merge_opens_and_closes(store: Warehouse, touched: DataFrame) -> None:
+    """Store the first open and last close of the ``touched`` pull requests, by date, for reports."""
+    events = with_keys(store.read("pr_events").select(*pulls.PR_COUNT_COLUMNS), touched, PULL_REQUEST)
+    rows = pulls.first_opens_last_closes(events).withColumn("event_date", F.to_date("event_ts"))
+    store.replace_rows("opens_and_closes", rows, PULL_REQUEST, touched, "event_date")
+
+
+def stored_activity(store: Warehouse, as_of: datetime, days: int = 1) -> DataFrame:
+    """Opens and closes of the window for the reports of ``pulls``, from the stored days that it covers."""
+    until = ts_lit(as_of)
+    since = until - F.expr(f"INTERVAL {int(days)} DAYS")
+    rows = store.read("opens_and_closes").filter(F.col("event_date").between(F.to_date(since), F.to_date(until)))
+    return pulls.with_display_names(rows.drop("event_date"), store.read("link_identities"))
+
+
 def merge_work_items(store: Warehouse, jira: DataFrame, boards: DataFrame, touched: DataFrame,
                      new: Column | None = None) -> tuple[int, int, int]:
     """As ``merge_pull_requests`` for ``work_items``; the third number is that of all rows.
@@ -131,8 +155,7 @@ def incremental_loads(store: Warehouse, raw_hooks: DataFrame, api_responses: Dat
     due = [week for week in weeks if week not in known or week == max(known)]
     if due:
         since = F.lit(due[0])
-        parsed = hooks.parse_hooks(raw_hooks.filter(week_of("received_at") >= since)).withColumn(
-            "message_sha", F.sha2("message", 256))
+        parsed = stage_hooks(store, raw_hooks.filter(week_of("received_at") >= since))
         add_changes(store, parsed, api_responses.filter(week_of("fetched_at") >= since))
     for week in due:
         store.write_partitions("loads", store.spark.createDataFrame(merge_week(store, week), COUNTS), ["week"])

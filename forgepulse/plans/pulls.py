@@ -134,22 +134,29 @@ def git_name_directory(users: DataFrame) -> DataFrame:
     return pick_row(named, ["login"], [("last_updated", "desc"), ("email", "asc")], ["login", "display_name"])
 
 
-def open_close_prs(pr_events: DataFrame, users: DataFrame) -> DataFrame:
-    """Each PR's first open and last close, with the author's display name."""
+def first_opens_last_closes(pr_events: DataFrame) -> DataFrame:
+    """Each PR's first open and last close."""
     oc = pr_events.filter(F.col("action").isin("opened", "closed"))
     oc = oc.withColumn("_t", F.when(F.col("action") == "opened", F.unix_micros("event_ts"))
                        .otherwise(-F.unix_micros("event_ts")))
     oc = oc.withColumn("_src", F.when(F.col("source") == "hook", 0).otherwise(1))
     key = ["git_org", "repo", "pr_number", "action"]
-    best = pick_row(oc, key, [("_t", "asc"), ("_src", "asc"), ("login", "asc")],
-                    key + ["event_ts", "login", "source"])
+    return pick_row(oc, key, [("_t", "asc"), ("_src", "asc"), ("login", "asc")], key + ["event_ts", "login", "source"])
+
+
+def with_display_names(opens_closes: DataFrame, users: DataFrame) -> DataFrame:
     names = git_name_directory(users).withColumnRenamed("display_name", "_dn")
-    out = best.join(names, "login", "left")
+    out = opens_closes.join(names, "login", "left")
     display = F.when(F.trim(F.coalesce(F.col("_dn"), F.lit(""))) != "", F.col("_dn")).otherwise(F.col("login"))
     return out.select("git_org", "repo", "pr_number", "action", "event_ts", "login",
                       display.alias("display_name"), "source")
 
 
+def open_close_prs(pr_events: DataFrame, users: DataFrame) -> DataFrame:
+    """Each PR's first open and last close, with the author's display name."""
+    return with_display_names(first_opens_last_closes(pr_events), users)
+
+
 def _window(oc: DataFrame, as_of: datetime, days: int) -> DataFrame:
     return oc.filter(in_window("event_ts", as_of, days))
 
@@ -325,7 +332,7 @@ def hook_pr_rows(parsed: DataFrame) -> DataFrame:
 
 
 def candidates_of(raw: RawTables) -> DataFrame:
-    parsed = hooks.parse_hooks(raw.raw_hooks)
+    parsed = hooks.parse_hooks(raw.raw_hooks, "pull_request")
     return pr_candidates(hook_pr_rows(parsed), backfill_prs(raw.api_responses))
 
 

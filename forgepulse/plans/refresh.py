@@ -20,14 +20,11 @@ def ingest_hooks(store: Warehouse, raw_hooks: DataFrame, api_responses: DataFram
 
     Returns the ledger of all inputs so far.
     """
-    parsed = hooks.parse_hooks(raw_hooks).withColumn("message_sha", F.sha2("message", 256))
-    # The queue is parsed once; every later step reads the routes it needs.
-    store.replace("staged_hooks", parsed.select("hook_id", "received_at", "message", "message_sha", "route", "event",
-                                                "v"), ["route"])
-    parsed = store.read("staged_hooks")
+    parsed = loads.stage_hooks(store, raw_hooks)
     loads.add_changes(store, parsed, api_responses)
     prs = loads.pull_request_changes(parsed, api_responses).select(*loads.PULL_REQUEST).distinct()
     loads.merge_pull_requests(store, store.read("pr_changes"), prs)
+    loads.merge_opens_and_closes(store, prs)
     loads.merge_work_items(store, store.read("jira_changes"), store.read("boards_changes"),
                            loads.work_item_keys(*loads.work_item_changes(parsed)))
     received = F.to_date("received_at")

@@ -153,17 +153,15 @@ def story_points_by_status(jira_items: DataFrame) -> DataFrame:
 # ---- building blocks over a tables folder -------------------------------------------
 
 def jira_rows_of(raw: RawTables) -> DataFrame:
-    return hooks.shred_jira(hooks.parse_hooks(raw.raw_hooks))
+    return hooks.shred_jira(hooks.parse_hooks(raw.raw_hooks, "jira"))
 
 
 def boards_rows_of(raw: RawTables) -> DataFrame:
-    return hooks.shred_boards(hooks.parse_hooks(raw.raw_hooks))
+    return hooks.shred_boards(hooks.parse_hooks(raw.raw_hooks, "boards"))
 
 
 def items_of(raw: RawTables) -> DataFrame:
-    parsed = hooks.parse_hooks(raw.raw_hooks)
-    return unified_work_items(upsert_work_items(hooks.shred_jira(parsed)),
-                              patch_work_items(hooks.shred_boards(parsed)))
+    return unified_work_items(upsert_work_items(jira_rows_of(raw)), patch_work_items(boards_rows_of(raw)))
 
 
 def upsert_work_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,6 +28,11 @@ def test_refresh_twice_is_identical(spark, data_root, new_store):
     before = {name: contents(store.read(name)) for name in tables}
     assert {r["table_name"]: r["row_count"] for r in refresh.refresh_all(store, raw).collect()} == first
     assert len(first) == 15
+    as_of = pulls.report_date(raw)
+    served = pulls.top_developers(loads.stored_activity(store, as_of, 7), as_of, 7)
+    assert contents(served) == contents(pulls.top_developers(pulls.open_close_of(raw), as_of, 7)) != []
+    plan = served._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "message" not in plan and "body" not in plan
     assert {name: contents(store.read(name)) for name in tables} == before
 
 
