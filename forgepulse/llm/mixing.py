@@ -114,26 +114,37 @@ def _place(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, longer where a column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def mix_sources(docs: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = SEED,
-                weights: DataFrame | None = None) -> DataFrame:
-    """``docs`` with ``mix``: a struct of ``size, source_size, target, copies`` for every row.
+                weights: DataFrame | None = None, name: str = "mix") -> DataFrame:
+    """``docs`` with a column ``name`` that they don't have: a struct of ``size, source_size, target, copies`` for every row.
 
     ``weights`` (``source, weight``) defaults to 1, 2, 3 in turn. Null sources
     form one source. Equal ids share their place in the order, so repeated rows
     are taken together. Reruns give the same copies.
     """
-    plan = plan_copies(docs, max_epochs, seed, weights).select(F.struct("*").alias("_plan"))
-    once_more = (_place(seed) < F.col("_plan.cutoff")) | _place(seed).eqNullSafe(F.col("_plan.filler"))
-    copies = (F.col("_plan.whole") + once_more.cast("int")).cast("bigint")
-    joined = docs.join(plan, docs["source"].eqNullSafe(F.col("_plan.source")), "left")
+    planned = _unused(docs, "planned")
+    plan = plan_copies(docs, max_epochs, seed, weights).select(F.struct("*").alias(planned))
+    plan_of = {field: F.col(planned)[field] for field in ("source", "source_size", "target", "whole", "cutoff", "filler")}
+    once_more = (_place(seed) < plan_of["cutoff"]) | _place(seed).eqNullSafe(plan_of["filler"])
+    copies = (plan_of["whole"] + once_more.cast("int")).cast("bigint")
+    joined = docs.join(plan, docs["source"].eqNullSafe(plan_of["source"]), "left")
     return joined.select(*[docs[c] for c in docs.columns], F.struct(
-        word_count().alias("size"), F.col("_plan.source_size").cast("bigint").alias("source_size"),
-        F.col("_plan.target").alias("target"), F.coalesce(copies, F.lit(0)).alias("copies")).alias("mix"))
+        word_count().alias("size"), plan_of["source_size"].cast("bigint").alias("source_size"),
+        plan_of["target"].alias("target"), F.coalesce(copies, F.lit(0)).alias("copies")).alias(name))
 
 
 def mixed_documents(docs: DataFrame, max_epochs: float = MAX_EPOCHS, seed: int = SEED,
                     weights: DataFrame | None = None) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, with the columns of ``docs``."""
-    mixed = mix_sources(docs, max_epochs, seed, weights).filter("mix.copies > 0")
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int")))
-    return mixed.select(*docs.columns, repeats.alias("_repeat")).drop("_repeat")
+    name = _unused(docs, "mix")
+    copies = F.col(name)["copies"].cast("int")
+    mixed = mix_sources(docs, max_epochs, seed, weights, name).filter(copies > 0)
+    return mixed.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias(name)).drop(name)

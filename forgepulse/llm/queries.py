@@ -57,7 +57,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix by source weights takes."""
-    mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
+    mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
                         (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
 

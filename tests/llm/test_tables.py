@@ -125,3 +125,11 @@ def test_nearest_vectors_recall_ties_and_odd_rows(spark):
     assert ann_tree.nearest_neighbours(table.limit(0), F.col("vec_id") % 50 == 0).count() == 0
     few = ann_tree.nearest_neighbours(table.filter("vec_id < 3"), F.col("vec_id") == 0).collect()
     assert len(few) == 2
+
+
+def test_mix_keeps_columns_whose_names_it_uses_itself(spark):
+    docs = spark.createDataFrame([(i, "a b c", "s", i, "x", 7) for i in range(4)],
+                                 "doc_id bigint, text string, source string, mix int, planned string, size int")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, docs.collect()))
