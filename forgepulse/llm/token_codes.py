@@ -44,7 +44,7 @@ MAGIC = b"TOKDAC01"
 WORDS_PER_ENTRY = 8  # 64-bit words that one directory entry covers
 FILE_TOKENS = 1_000_000
 END_ID = 1
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 WORDS_A_TEXT = 64
 READ_TOKENS = 8_000_000  # tokens that one task reads back
 
