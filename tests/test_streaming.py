@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 
 from conftest import rows
 
-from forgepulse.plans import hooks, work_items
+from forgepulse.plans import hooks, pulls, work_items
+from forgepulse.sources.tables import RAW_SCHEMAS
 from forgepulse.streaming import hook_stream
 
 
@@ -72,3 +73,35 @@ def test_daily_activity_stream_counts_each_event_once(spark):
     out = {(r["git_org"], str(r["day"]), r["state"]): r["ctr"]
            for r in daily_activity.stream_daily_activity(spark, folder).collect()}
     assert out == {("org", "2026-03-01", "open"): 2, ("org", "2026-03-01", "closed"): 1}
+
+
+def test_daily_counts_follow_late_and_repeated_hooks(spark):
+    from forgepulse.streaming import daily_activity
+
+    # Invented webhooks: pull request n opens on day n, and is closed, reopened and closed again.
+    data = []
+    for number in range(1, 7):
+        created = datetime(2026, 3, number)
+        data.append((created, _pr("opened", number, f"2026-03-{number:02d}T00:00:00Z")))
+        for again in range(number % 3):
+            body = json.loads(_pr("closed", number, f"2026-03-{number:02d}T00:00:00Z"))
+            body["pull_request"]["title"] = f"close {again}"
+            received = created + timedelta(days=2 * again, hours=5)
+            data.append((received, json.dumps(body)))
+            data.append((received + timedelta(days=9), json.dumps(body)))
+    data = [(i, *row) for i, row in enumerate(data)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "hook_id bigint, received_at timestamp, message string"
+    landing = os.path.join(folder, "raw_hooks.parquet")
+    out = None
+    # Newest hooks land first, so that each part corrects what the ones before it counted.
+    for part in range(3):
+        spark.createDataFrame(data[::-1][part::3], schema).coalesce(1).write.parquet(f"{landing}/part={part}")
+        out = daily_activity.stream_daily_activity(spark, folder)
+        parsed = hooks.parse_hooks(spark.read.parquet(landing).select("hook_id", "received_at", "message"))
+        events = pulls.merge_pr_events(pulls.pr_candidates(
+            pulls.hook_pr_rows(parsed), pulls.backfill_prs(spark.createDataFrame([], RAW_SCHEMAS["api_responses"]))))
+        counts = pulls.daily_pr_activity(pulls.first_opens_last_closes(events), datetime(2026, 4, 1), 60).drop("label")
+        key = ["git_org", "day", "state"]
+        assert rows(out, key) == rows(counts, key)
+    assert rows(daily_activity.stream_daily_activity(spark, folder), key) == rows(counts, key)
