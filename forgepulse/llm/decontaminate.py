@@ -162,6 +162,7 @@ _RESULT = pa.schema([
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Rows of ``docs`` that cover no item; rows without an id are kept."""
-    found = contaminated(docs, items, min_coverage).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Rows of ``docs`` whose text covers no item, whatever their ids."""
+    texts = docs.filter(F.col("text").isNotNull()).select(F.xxhash64("text").alias("doc_id"), "text")
+    found = contaminated(texts, items, min_coverage).select(F.col("doc_id").alias("text_hash")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["text_hash"], "left_anti").select(*docs.columns)

@@ -22,7 +22,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.common import map_batches, map_texts, split_words, staged, text_bytes
@@ -139,32 +139,60 @@ def near_links(prints: DataFrame, radius: int = MAX_DISTANCE, bucket_limit: int
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE,
-                          bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
+                          bucket_limit: int = BUCKET_LIMIT, row_key: Column | None = None) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that is reachable over links of
     at most ``radius`` differing bits, the document itself included. Null and
     blank texts have fingerprint zero and link like any other. Rows without an
-    id belong to their group but never name it.
+    id belong to their group but never name it. With ``row_key``, a binary
+    column, ``row_key`` and ``root`` follow: the latter is the same number for
+    all rows of a group, also where none has an id.
     """
+    carried = [] if row_key is None else [row_key.alias("row_key")]
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "fp", *batch.schema.names[2:]])
 
-    marked = staged(map_texts(docs.select("doc_id", text_bytes().alias("text")), measure,
-                                "doc_id bigint, fp bigint"), "fingerprints")
+    marked = staged(map_texts(docs.select("doc_id", text_bytes().alias("text"), *carried), measure,
+                              "doc_id bigint, fp bigint" + ", row_key binary" * len(carried)), "fingerprints")
     prints = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = connected_components(near_links(prints, radius, bucket_limit))
     grouped = staged(prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root")), "fingerprint-groups")
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = staged(grouped.join(names, "root").select("fp", "component_id"), "named-fingerprints")
+    named = staged(grouped.join(names, "root").select("fp", "component_id", *["root"] * len(carried)),
+                   "named-fingerprints")
     return marked.join(named, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id",
+        *["row_key", "root"] * len(carried))
+
 
+def first_of_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MAX_DISTANCE) -> DataFrame:
+    """One row of ``docs`` for each near-duplicate group: that with the smallest id, or any if none has an id.
 
-def keep_first_of_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Rows of ``docs`` that name their near-duplicate group, and rows without an id."""
-    later = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    Rows are told apart by id and text, so that ids may be missing, or name
+    several texts. Of rows that repeat both, one stays.
+    """
+    digest = F.unhex(F.md5("text"))
+    keys = ["doc_id", "row_key"]
+    groups = near_duplicate_groups(docs, shingle_words, radius, row_key=digest)
+    rows = staged(groups.groupBy(*keys, "root").agg(F.count("*").alias("n")), "keyed-rows")
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *keys)).alias("f"))
+    first = first.select(*[F.col(f"f.{k}").alias(k) for k in keys])
+
+    def same(a: DataFrame, b: DataFrame, key: Column) -> Column:
+        return a["doc_id"].eqNullSafe(b["doc_id"]) & key.eqNullSafe(b["row_key"])
+
+    first = staged(first, "first-rows")
+    later = staged(rows.join(first, same(rows, first, rows["row_key"]), "left_anti").select(*keys), "later-rows")
+    kept = docs.join(later, same(docs, later, F.unhex(F.md5(docs["text"]))), "left_anti")
+    repeated = rows.filter("n > 1").select(*keys)
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    match = same(docs, repeated, F.unhex(F.md5(docs["text"])))
+    return kept.join(repeated, match, "left_anti").select(*docs.columns).unionByName(
+        kept.join(repeated, match, "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))

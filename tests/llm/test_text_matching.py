@@ -87,6 +87,21 @@ def test_groups_of_documents_with_odd_rows(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = np.random.default_rng(16)
+    a, b, c, d = (" ".join(words(rng, 300)) for _ in range(4))
+    rows = [(3, a), (3, a), (8, a.upper()), (None, a), (3, b), (1, c), (1, d), (9, d), (None, None), (None, " ")]
+    docs = spark.createDataFrame([(*r, i % 2) for i, r in enumerate(rows)], SCHEMA + ", row_key int")
+    kept = simhash.first_of_groups(docs)
+    assert kept.columns == docs.columns
+    out = [(r.doc_id, r.text) for r in kept.collect()]
+    # Id 3 names two texts and id 1 as well; each stays once. The blank rows have no id and form one group.
+    assert sorted(r for r in out if r[0]) == sorted([(3, a), (3, b), (1, c), (1, d)])
+    assert len([r for r in out if r[0] is None]) == 1
+    assert simhash.first_of_groups(docs.limit(0)).count() == 0
+    assert simhash.first_of_groups(docs.filter("doc_id = 1")).count() == 2
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100)] + [(1000, i) for i in range(1001, 1100)] + [(7, 7), (None, 3)]
     roots = {r.node: r.root for r in components.connected_components(
@@ -146,5 +161,6 @@ def test_reordered_benchmark_items_are_found(spark):
     found = {r.doc_id: r for r in decontaminate.contaminated(docs, items).collect()}
     assert set(found) == {1, 2} and len(found[2].tiles) == 2 and found[1].item_id == 7
     kept = decontaminate.without_benchmark(docs, items)
-    assert kept.columns == docs.columns and kept.count() == 5
+    # Rows without an id are searched like all others.
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {3, 4, 5, 6} and kept.count() == 4
     assert decontaminate.contaminated(docs, items.limit(0)).count() == 0
