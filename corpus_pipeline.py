@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each near-duplicate group."""
-    return simhash.keep_first_of_group(docs, simhash.near_duplicate_groups(docs))
+    return simhash.first_of_groups(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

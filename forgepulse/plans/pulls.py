@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import day_label, in_window, norm, parse_ts, pr_body, ts_lit
@@ -308,10 +308,14 @@ def prs_by_id(prs: DataFrame, requests: DataFrame) -> DataFrame:
         "git_org", "repo", "pr_number", "action", "event_ts", "login")
 
 
+def newest_first() -> list[Column]:
+    """The total order of ``pr_events`` in pages."""
+    return [F.col("event_ts").desc(), F.col("git_org").asc(), F.col("repo").asc(), F.col("pr_number").asc(),
+            F.col("action").asc()]
+
+
 def paged_pr_events(pr_events: DataFrame, page=1, page_size=10) -> DataFrame:
-    order = [F.col("event_ts").desc(), F.col("git_org").asc(), F.col("repo").asc(), F.col("pr_number").asc(),
-             F.col("action").asc()]
-    return page_of(pr_events, order, page, page_size)
+    return page_of(pr_events, newest_first(), page, page_size)
 
 
 def backfill_worklist(org_links: DataFrame, repos: DataFrame, pr_events: DataFrame, force: bool = False) -> DataFrame:
