@@ -8,7 +8,8 @@ is marked, again and again, until none of at least ``SEED_WORDS`` words is left.
 The tiles may stand in any order, so reordered passages are caught. A document
 is contaminated when the tiles cover enough of an item.
 
-Matches grow from seeds on one diagonal, so tiling needs positions only.
+Matches grow from seeds that follow each other in both, so tiling needs the
+seeds of the text and of the item only.
 """
 
 from __future__ import annotations
@@ -47,59 +48,69 @@ def running_hashes(words: list[str], size: int = SEED_WORDS) -> np.ndarray:
     return value ^ (value >> np.uint64(29))
 
 
-def tile(pairs: list[tuple[int, int]], seed_words: int = SEED_WORDS) -> list[tuple[int, int, int]]:
-    """Greedy tiles ``(text place, item place, words)`` from matching seeds ``(text place, item place)``.
+def tile(places: np.ndarray, codes: np.ndarray, item: np.ndarray,
+         seed_words: int = SEED_WORDS) -> list[tuple[int, int, int]]:
+    """Greedy tiles ``(text place, item place, words)`` that overlap neither in the text nor in the item.
 
-    Of equally long matches the first in the text, then in the item, is marked.
+    The text has the seed ``codes`` at its ascending ``places``, the item one code at each place. Of equally
+    long matches the first in the text, then in the item, is marked. Memory grows with the sum of both
+    lengths, also where one word repeats throughout.
     """
+    follows = np.concatenate([[False], np.diff(places) == 1])[:len(places)]
+    open_text, open_item = np.ones(len(places), dtype=bool), np.isin(item, codes)
+    item_places = np.arange(len(item))
     tiles: list[tuple[int, int, int]] = []
-    runs: list[tuple[int, int, int]] = []
-    for place, item in sorted(pairs, key=lambda p: (p[0] - p[1], p[0])):
-        if runs and runs[-1][0] - runs[-1][1] == place - item and runs[-1][0] + runs[-1][2] - seed_words + 1 == place:
-            runs[-1] = (runs[-1][0], runs[-1][1], runs[-1][2] + 1)
-        else:
-            runs.append((place, item, seed_words))
-    while runs:
-        place, item, size = min(runs, key=lambda r: (-r[2], r[0], r[1]))
-        tiles.append((place, item, size))
-        left = []
-        for p, q, n in runs:
-            # Parts of this run that touch neither the marked text nor the marked item words.
-            cuts = sorted([(place - p, place + size - p), (item - q, item + size - q)])
-            at = 0
-            for start, end in cuts:
-                if min(start, n) - at >= seed_words:
-                    left.append((p + at, q + at, min(start, n) - at))
-                at = max(at, min(end, n))
-            if n - at >= seed_words:
-                left.append((p + at, q + at, n - at))
-        runs = left
+    while open_text.any():
+        found = []
+        run = np.zeros(len(places), dtype=np.int64)
+        for at, code in enumerate(item):
+            if not open_item[at]:
+                run[:] = 0
+                continue
+            # A match that ended one word earlier in both grows by one word.
+            run = np.where((codes == code) & open_text, 1 + np.where(follows, np.roll(run, 1), 0), 0)
+            end = int(run.argmax())
+            if run[end]:
+                found.append((-int(run[end]), int(places[end] - run[end] + 1), at - int(run[end]) + 1))
+        if not found:
+            break
+        seeds, place, item_place = min(found)
+        size = seed_words - 1 - seeds
+        tiles.append((place, item_place, size))
+        open_text &= (places <= place - seed_words) | (places >= place + size)
+        open_item &= (item_places <= item_place - seed_words) | (item_places >= item_place + size)
     return tiles
 
 
 def _seeds(rows: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """``key, words, place, seed`` of the runs of ``rows`` (``key, text``) that ``bitmap`` lets through."""
+    """``key, part, words, place, seed`` of the runs of ``rows`` (``key, text``) that ``bitmap`` lets through.
+
+    ``part`` is a hash of the text and tells texts with equal keys apart.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids: list[int] = []
+            parts: list[int] = []
             sizes: list[int] = []
             places: list[int] = []
             seeds: list[str] = []
             for row_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = words_of(text)
+                part = xxhash.xxh64_intdigest(text or "") >> 1
                 slots = running_hashes(words) % np.uint64(BITMAP_BITS)
                 hits = np.arange(len(slots)) if bitmap is None else np.nonzero(
                     bitmap[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))[0]
                 for at in hits.tolist():
                     ids.append(row_id)
+                    parts.append(part)
                     sizes.append(len(words))
                     places.append(at)
                     seeds.append(" ".join(words[at:at + SEED_WORDS]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(places, pa.int32()),
-                 pa.array(seeds, pa.string())], [key, "words", "place", "seed"])
+                [pa.array(ids, pa.int64()), pa.array(parts, pa.int64()), pa.array(sizes, pa.int32()),
+                 pa.array(places, pa.int32()), pa.array(seeds, pa.string())], [key, "part", "words", "place", "seed"])
 
-    return map_texts(rows, find, f"{key} bigint, words int, place int, seed string")
+    return map_texts(rows, find, f"{key} bigint, part bigint, words int, place int, seed string")
 
 
 def seed_bitmap(items: DataFrame) -> np.ndarray:
@@ -125,35 +136,44 @@ def contaminated(docs: DataFrame, items: DataFrame, min_coverage: float = MIN_CO
 
     ``tiles`` are structs of ``text_place, item_place, words``. Items of fewer
     than ``SEED_WORDS`` words are too short to tell and match nothing, as do
-    null texts. Rows with equal ids count as one document with several parts.
+    null texts. Of several texts with the same id the one that covers most counts.
     """
     items = staged(items.filter(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("item_id").cast("bigint").alias("item_id"), "text"), "benchmark-items")
-    wanted = _seeds(items, "item_id").select("item_id", F.col("words").alias("item_words"),
-                                             F.col("place").alias("item_place"), "seed")
     texts = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     hits = staged(_seeds(texts, "doc_id", seed_bitmap(items)), "seed-hits")
-    wanted = staged(wanted, "benchmark-seeds")
-
-    # Items that cannot reach the coverage are dropped before positions are gathered.
-    met = hits.join(wanted, "seed").select("doc_id", "place", "item_id", "item_words", "item_place")
-    gathered = met.groupBy("doc_id", "item_id").agg(
-        F.max("item_words").alias("item_words"), F.collect_set(F.struct("place", "item_place")).alias("pairs"))
-    gathered = gathered.filter(F.size("pairs") + SEED_WORDS - 1 >= F.col("item_words") * min_coverage / SEED_WORDS)
+    wanted = staged(_seeds(items, "item_id").withColumnRenamed("part", "item_part"), "benchmark-seeds")
+
+    # Seeds are gathered once for each place in the text, not for each pair of places.
+    code = F.xxhash64("seed")
+    text, item = ["doc_id", "part"], ["item_id", "item_part"]
+    met = hits.join(wanted.select("seed", *item, F.col("words").alias("item_words")).distinct(), "seed")
+    gathered = met.groupBy(*text, *item).agg(
+        F.max("item_words").alias("item_words"), F.array_sort(F.collect_set(F.struct("place", code.alias("code"))))
+        .alias("seeds"))
+    # Items that cannot reach the coverage go before they are compared.
+    gathered = gathered.filter(F.size("seeds") + SEED_WORDS - 1 >= F.col("item_words") * min_coverage / SEED_WORDS)
+    whole = wanted.groupBy(*item).agg(F.array_sort(F.collect_set(F.struct("place", code.alias("code")))).alias("item"))
+    pairs = gathered.join(whole, item).select("doc_id", "item_id", "item_words", "seeds", "item")
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, item_id, size, pairs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                tiles = tile([(p["place"], p["item_place"]) for p in pairs])
+            for i in range(batch.num_rows):
+                doc_id, item_id, size = (batch.column(c)[i].as_py() for c in range(3))
+                (places, codes), (_, sought) = ([part.to_numpy() for part in batch.column(c)[i].values.flatten()]
+                                                for c in (3, 4))
+                tiles = tile(places, codes, sought)
                 share = sum(t[2] for t in tiles) / size
                 if share >= min_coverage:
                     rows.append({"doc_id": doc_id, "item_id": item_id, "coverage": share, "tiles": [
                         {"text_place": a, "item_place": b, "words": n} for a, b, n in tiles]})
             yield pa.RecordBatch.from_pylist(rows, schema=_RESULT)
 
-    return map_batches(gathered, cover, "doc_id bigint, item_id bigint, coverage double, "
-                       "tiles array<struct<text_place: int, item_place: int, words: int>>")
+    covered = map_batches(pairs, cover, "doc_id bigint, item_id bigint, coverage double, "
+                          "tiles array<struct<text_place: int, item_place: int, words: int>>")
+    best = covered.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "tiles")).alias("best"))
+    return best.select("doc_id", "item_id", "best.coverage", "best.tiles")
 
 
 _RESULT = pa.schema([

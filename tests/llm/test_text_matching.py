@@ -144,10 +144,48 @@ def test_repeated_passages_equal_brute_force(spark):
     assert suffix_repeats.repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_tiles_take_the_longest_match_first():
-    text, item = "x a b c d e f g y a b c d e".split(), "a b c d e f g".split()
-    pairs = [(i, j) for i in range(len(text) - 4) for j in range(len(item) - 4) if text[i:i + 5] == item[j:j + 5]]
-    assert decontaminate.tile(pairs) == [(1, 0, 7)]
+def seeds_of(text):
+    return np.array([hash(tuple(text[i:i + 5])) for i in range(len(text) - 4)], dtype=np.int64)
+
+
+def tiles_of(text, item):
+    codes = seeds_of(text)
+    return decontaminate.tile(np.arange(len(codes)), codes, seeds_of(item))
+
+
+def brute_tiles(text, item):
+    """Compare all places word by word, mark the longest match, and start again."""
+    text, item, out = list(text), list(item), []
+    while True:
+        best = (-4, 0, 0)
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(text) and j + n < len(item) and text[i + n] is not None and text[i + n] == item[j + n]:
+                    n += 1
+                best = min(best, (-n, i, j))
+        size, i, j = -best[0], *best[1:]
+        if size < 5:
+            return out
+        out.append((i, j, size))
+        text[i:i + size], item[j:j + size] = [None] * size, [None] * size
+
+
+def test_tiles_equal_brute_force():
+    assert tiles_of("x a b c d e f g y a b c d e".split(), "a b c d e f g".split()) == [(1, 0, 7)]
+    assert tiles_of([], []) == tiles_of(["a"] * 9, ["b"] * 9) == []
+    rng = np.random.default_rng(19)
+    for _ in range(60):
+        text, item = (["ab"[k] for k in rng.integers(0, 2, n)] for n in (60, 30))
+        assert tiles_of(text, item) == brute_tiles(text, item)
+
+
+def test_one_repeated_word_is_compared_quickly(spark):
+    docs = spark.createDataFrame([(1, "same " * 100_000), (2, "same " * 70), (2, "other"), (3, "same " * 90)], SCHEMA)
+    items = spark.createDataFrame([(7, "same " * 100)], "item_id bigint, text string")
+    found = {r.doc_id: r for r in decontaminate.contaminated(docs, items).collect()}
+    assert {i: r.coverage for i, r in found.items()} == {1: 1.0, 3: 0.9}
+    assert [tuple(t) for t in found[1].tiles] == [(0, 0, 100)]
 
 
 def test_reordered_benchmark_items_are_found(spark):
