@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from forgepulse.llm import token_alignment
-from forgepulse.llm.token_pairs import byte_alphabet
+from forgepulse.llm.token_pairs import TokenPairs, byte_alphabet
 
 TEXTS = ["Hello world, it's  fine.", " leading", "trailing  ", "a\n\nb\tc", "日本 語 x", "<s> a <|endoftext|> b", "▁ no way back",
          "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaa", "🙂 🙂🙂 ok", "é é", None, "", " ", "Hello world, it's  fine.", "word " * 20_000]
@@ -73,6 +73,17 @@ def test_scores_equal_a_direct_count(spark, paths, monkeypatch):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_white_space_at_the_ends_of_a_text_does_not_reach_its_neighbours(paths):
+    first, second = Tokenizer.from_file(paths[0]), SentencePieceProcessor(model_file=paths[1])
+    first.encode_special_tokens = True
+    ends = ["", " ", "  ", "\n", "\t", "\x85", "\u2009"]
+    texts = [f"{start}{word}{end}" for word in ("a", "1", "é", "🙂") for start in ends for end in ends]
+    for text, aligned in zip(texts, TokenPairs(*paths).align(texts), strict=True):
+        groups, _ = direct(text, first, second)
+        written = "".join(f"{','.join(map(str, a))}|{','.join(map(str, b))};" for a, b in groups)
+        assert aligned.groups.decode() == written
+
+
 def test_no_documents(spark, paths):
     alignment = token_alignment.align_tokens(spark.createDataFrame([], "doc_id bigint, text string"), *paths)
     assert token_alignment.document_scores(alignment, token_alignment.pair_counts(alignment)).count() == 0
