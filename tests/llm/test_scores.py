@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from forgepulse.llm import pitman_yor, quality, toxicity
@@ -144,6 +145,32 @@ def test_probabilities_add_up_in_every_context(spark):
     assert np.allclose(list(total.values()), 1, atol=1e-6)
 
 
+def test_probabilities_are_averaged_over_several_seatings(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(SYLLABLES[:12], 40)) for _ in range(60)]
+    model = pitman_yor.fit_language_model(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    samples = range(pitman_yor.SAMPLES)
+    words = {r.w: r for r in model.words.collect()}
+    shares = model.contexts[-1].collect()
+    assert len(samples) > 1
+    assert len({tuple(r[pitman_yor.OTHER[i]] for r in shares) for i in samples}) == len(samples)
+    # An unknown word after an unknown one: only the empty context knows the end that follows them.
+    end = np.array([xxhash.xxh64_intdigest(b"\n")], dtype=np.uint64).view(np.int64)[0]
+    start = np.zeros(1, dtype=np.uint64)
+    contexts = []
+    for _ in range(pitman_yor.CONTEXT_WORDS):
+        start = pitman_yor.mix(start, np.array([end]).view(np.uint64))
+        contexts.append(int(start.view(np.int64)[0]))
+    passed = np.zeros(len(samples))
+    for k, table in enumerate(reversed(model.contexts)):
+        row = table.filter(F.col(f"c{k + 1}") == contexts[k]).first()
+        passed += [row[name] for name in pitman_yor.OTHER]
+    unknown = np.log10(np.mean(10 ** (passed + model.unseen_by_sample)))
+    last = np.log10(np.mean([10 ** words[end][name] for name in pitman_yor.LOG]))
+    score = pitman_yor.score_texts(spark.createDataFrame([(1, "nowhere")], "doc_id bigint, text string"), model).first()
+    assert math.isclose(score.score, unknown + last, abs_tol=1e-9)
+
+
 def test_seating_keeps_bounds():
     customers = np.array([0, 1, 2, 50, 10**9], dtype=float)
     keys = np.array([zlib.crc32(b"%d" % i) for i in range(5)], dtype=np.uint64)
