@@ -6,6 +6,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 from conftest import rows
+from pyspark.sql.classic.dataframe import DataFrame
 
 from forgepulse.plans import hooks, pulls, work_items
 from forgepulse.sources.tables import RAW_SCHEMAS
@@ -49,6 +50,17 @@ def test_stream_equals_batch_after_restart(spark):
     assert [r["message"] for r in rejects] == ["{truncated"]
 
 
+def test_parsed_bodies_are_not_held_in_memory(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bodies = [(i, datetime(2026, 3, 1), b) for i, b in enumerate(_bodies())]
+    spark.createDataFrame(bodies, RAW_SCHEMAS["raw_hooks"]).write.parquet(os.path.join(folder, "raw_hooks.parquet"))
+    held = []
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *_: held.append(df.columns) or df)
+    root = hook_stream.run_hook_stream(spark, folder, root=f"{folder}/stream")
+    assert held == []
+    assert os.listdir(f"{root}/_parsed") == []
+
+
 def _pr(action, number, created, login="dev"):
     # Invented pull-request webhook body.
     return json.dumps({"action": action, "number": number, "organization": {"login": "Org"},
