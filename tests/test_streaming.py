@@ -59,6 +59,7 @@ def test_parsed_bodies_are_not_held_in_memory(spark, monkeypatch):
     root = hook_stream.run_hook_stream(spark, folder, root=f"{folder}/stream")
     assert held == []
     assert os.listdir(f"{root}/_parsed") == []
+    assert [r["message"] for r in rows(hook_stream.stream_rejects(spark, folder, root=root))] == ["{truncated"]
 
 
 def _pr(action, number, created, login="dev"):
