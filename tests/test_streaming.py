@@ -60,6 +60,7 @@ def test_parsed_bodies_are_not_held_in_memory(spark, monkeypatch):
     assert held == []
     assert os.listdir(f"{root}/_parsed") == []
     assert [r["message"] for r in rows(hook_stream.stream_rejects(spark, folder, root=root))] == ["{truncated"]
+    assert hook_stream.stream_hooks(spark, folder, root=root).count() == len(bodies)
 
 
 def _pr(action, number, created, login="dev"):
