@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 from conftest import rows
+from pyspark.sql import functions as F
 
 from forgepulse.plans import hooks
 
@@ -143,3 +144,23 @@ def test_sanitize_only_touches_text_fields(spark):
     assert r["assignee"] == "Zo" and r["assignee_id"] == "id=1"
     assert r["updated_at"] == datetime(2026, 2, 28, 18, 30)
     assert rows(hooks.shred_jira(parsed))[0]["summary"].startswith("Fix ✓ naïve")
+
+
+def test_one_parse_serves_every_table(spark):
+    # Made-up webhooks of every route, with and without their keys.
+    bodies = [{"action": "opened", "number": 7, "organization": {"login": "Org"},
+               "pull_request": {"state": "open", "title": "T", "base": {"repo": {"name": "app"}}}},
+              {"action": "opened", "pull_request": {}},
+              {"webhookEvent": "jira:x", "issue": {"id": "5", "self": "https://s.t.example/x", "fields": {"summary": "S"}}},
+              {"subscriptionId": "s", "eventType": "workitem.created", "resource": {"id": 4}}, {"zen": "ping"}]
+    raw = _raw(spark, [*map(json.dumps, bodies), "{cut"])
+    parsed = hooks.parse_hooks(raw).withColumn("message_sha", F.sha2("message", 256))
+    tables = hooks.hook_tables(hooks.shred_hooks(raw))
+    for name, expected in {"ledger": hooks.hook_outcomes(parsed), "rejects": hooks.rejected_hooks(parsed),
+                           "pr_hooks": hooks.shred_pr(parsed, carry=("message_sha",)),
+                           "jira_changes": hooks.shred_jira(parsed), "boards_changes": hooks.shred_boards(parsed)}.items():
+        assert tables[name].columns == expected.columns
+        assert rows(tables[name], ["hook_id"]) == rows(expected, ["hook_id"]) != []
+    queue = spark.range(3).selectExpr("id AS hook_id", "timestamp_seconds(id) AS received_at", "string(id) AS message")
+    for df in (hooks.parse_hooks(queue), hooks.shred_hooks(queue)):
+        assert df._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
