@@ -31,31 +31,29 @@ def week_of(time: str | Column) -> Column:
     return F.to_date(F.date_trunc("week", time))
 
 
-def stage_hooks(store: Warehouse, raw_hooks: DataFrame) -> DataFrame:
-    """The parsed queue as a stored table by route, so that no later step parses a body again."""
-    parsed = hooks.parse_hooks(raw_hooks).withColumn("message_sha", F.sha2("message", 256))
-    store.replace("staged_hooks", parsed.select("hook_id", "received_at", "message", "message_sha", "route", "event",
-                                                "v"), ["route"])
-    return store.read("staged_hooks")
+def stage_hooks(store: Warehouse, raw_hooks: DataFrame) -> dict[str, DataFrame]:
+    """The tables of ``hooks.hook_tables`` from a stored copy of the queue's fields, so that bodies are read once."""
+    store.replace("staged_hooks", hooks.shred_hooks(raw_hooks))
+    return hooks.hook_tables(store.read("staged_hooks"))
 
 
-def pull_request_changes(parsed_hooks: DataFrame, api_responses: DataFrame) -> DataFrame:
+def pull_request_changes(staged: dict[str, DataFrame], api_responses: DataFrame) -> DataFrame:
     """Countable pull-request rows of hooks and pages, with the ``day`` they came in."""
-    rows = pulls.pr_candidates(hooks.shred_pr(parsed_hooks, carry=("message_sha",)), pulls.backfill_prs(api_responses))
+    rows = pulls.pr_candidates(staged["pr_hooks"], pulls.backfill_prs(api_responses))
     return rows.filter(pulls.admitted("login", "state")).withColumn(
         "day", F.to_date(F.coalesce("received_at", "fetched_at")))
 
 
-def work_item_changes(parsed_hooks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def work_item_changes(staged: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Jira and Boards rows that name a work item, with the ``day`` they came in."""
     return tuple(rows.filter(F.col("item_id").isNotNull() & F.col("site").isNotNull()).withColumn(
-        "day", F.to_date("received_at")) for rows in (hooks.shred_jira(parsed_hooks), hooks.shred_boards(parsed_hooks)))
+        "day", F.to_date("received_at")) for rows in (staged["jira_changes"], staged["boards_changes"]))
 
 
-def add_changes(store: Warehouse, parsed_hooks: DataFrame, api_responses: DataFrame) -> None:
+def add_changes(store: Warehouse, staged: dict[str, DataFrame], api_responses: DataFrame) -> None:
     """Add the shredded rows of hooks and pages to the change logs."""
-    jira, boards = work_item_changes(parsed_hooks)
-    store.append("pr_changes", pull_request_changes(parsed_hooks, api_responses), ["source", "id", "response_id", "pos"],
+    jira, boards = work_item_changes(staged)
+    store.append("pr_changes", pull_request_changes(staged, api_responses), ["source", "id", "response_id", "pos"],
                  "day")
     store.append("jira_changes", jira, ["hook_id"], "day")
     store.append("boards_changes", boards, ["hook_id"], "day")
@@ -155,8 +153,8 @@ def incremental_loads(store: Warehouse, raw_hooks: DataFrame, api_responses: Dat
     due = [week for week in weeks if week not in known or week == max(known)]
     if due:
         since = F.lit(due[0])
-        parsed = stage_hooks(store, raw_hooks.filter(week_of("received_at") >= since))
-        add_changes(store, parsed, api_responses.filter(week_of("fetched_at") >= since))
+        staged = stage_hooks(store, raw_hooks.filter(week_of("received_at") >= since))
+        add_changes(store, staged, api_responses.filter(week_of("fetched_at") >= since))
     for week in due:
         store.write_partitions("loads", store.spark.createDataFrame(merge_week(store, week), COUNTS), ["week"])
     if not weeks:

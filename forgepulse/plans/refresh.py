@@ -20,16 +20,16 @@ def ingest_hooks(store: Warehouse, raw_hooks: DataFrame, api_responses: DataFram
 
     Returns the ledger of all inputs so far.
     """
-    parsed = loads.stage_hooks(store, raw_hooks)
-    loads.add_changes(store, parsed, api_responses)
-    prs = loads.pull_request_changes(parsed, api_responses).select(*loads.PULL_REQUEST).distinct()
+    staged = loads.stage_hooks(store, raw_hooks)
+    loads.add_changes(store, staged, api_responses)
+    prs = loads.pull_request_changes(staged, api_responses).select(*loads.PULL_REQUEST).distinct()
     loads.merge_pull_requests(store, store.read("pr_changes"), prs)
     loads.merge_opens_and_closes(store, prs)
     loads.merge_work_items(store, store.read("jira_changes"), store.read("boards_changes"),
-                           loads.work_item_keys(*loads.work_item_changes(parsed)))
+                           loads.work_item_keys(*loads.work_item_changes(staged)))
     received = F.to_date("received_at")
-    store.append("hook_rejects", hooks.rejected_hooks(parsed).withColumn("day", received), ["hook_id"], "day")
-    return store.append("hook_ledger", hooks.hook_outcomes(parsed).withColumn("day", received), ["hook_id"],
+    store.append("hook_rejects", staged["rejects"].withColumn("day", received), ["hook_id"], "day")
+    return store.append("hook_ledger", staged["ledger"].withColumn("day", received), ["hook_id"],
                         "day").drop("day")
 
 
