@@ -12,13 +12,13 @@ import hashlib
 from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgepulse.functions.columns import ts_lit
 from forgepulse.plans import hooks, pulls, work_items
 from forgepulse.sources.tables import RawTables
-from forgepulse.sources.warehouse import Warehouse, same_keys, with_keys, without_keys
+from forgepulse.sources.warehouse import Warehouse, with_keys, without_keys
 
 PULL_REQUEST = ["git_org", "repo", "pr_number"]
 PR_EVENT = [*PULL_REQUEST, "action", "event_ts"]
@@ -59,34 +59,12 @@ def add_changes(store: Warehouse, staged: dict[str, DataFrame], api_responses: D
     store.append("boards_changes", boards, ["hook_id"], "day")
 
 
-def _items(jira: DataFrame, boards: DataFrame) -> DataFrame:
-    return work_items.unified_work_items(work_items.upsert_work_items(jira), work_items.patch_work_items(boards))
-
-
-def _differences(before: DataFrame, after: DataFrame, keys: list[str]) -> tuple[int, int]:
-    """How many rows of ``after`` are new, and how many differ in more than the hook that told of them."""
-    columns = [c for c in after.columns if c not in (*keys, "hook_id")]
-    old, new = (df.select(*keys, F.struct(*columns).alias("row")).alias(name)
-                for df, name in ((before, "old"), (after, "new")))
-    both = new.join(old, same_keys("new", "old", keys), "left")
-    found = both.agg(F.count_if(F.col("old.row").isNull()), F.count_if(F.col("old.row") != F.col("new.row"))).first()
-    return found[0], found[1]
-
-
-def merge_pull_requests(store: Warehouse, changes: DataFrame, touched: DataFrame,
-                        new: Column | None = None) -> tuple[int, int]:
-    """Merge the ``touched`` pull requests again from all their ``changes`` and store them in ``pr_events``.
-
-    With ``new``, returns how many rows the changes it marks added, and how many they changed.
-    """
-    rows = with_keys(changes, touched, PULL_REQUEST).persist()
-    after = pulls.merge_pr_events(rows).persist()
-    found = (0, 0) if new is None else _differences(pulls.merge_pr_events(rows.filter(~new)), after, PR_EVENT)
+def merge_pull_requests(store: Warehouse, changes: DataFrame, touched: DataFrame) -> None:
+    """Merge the ``touched`` pull requests again from all their ``changes`` and store them in ``pr_events``."""
+    after = pulls.merge_pr_events(with_keys(changes, touched, PULL_REQUEST)).persist()
     store.replace_rows("pr_events", after.withColumn("event_date", F.to_date("event_ts")), PULL_REQUEST, touched,
                        "event_date")
-    rows.unpersist()
     after.unpersist()
-    return found
 
 
 def merge_opens_and_closes(store: Warehouse, touched: DataFrame) -> None:
@@ -104,24 +82,20 @@ def stored_activity(store: Warehouse, as_of: datetime, days: int = 1) -> DataFra
     return pulls.with_display_names(rows.drop("event_date"), store.read("link_identities"))
 
 
-def merge_work_items(store: Warehouse, jira: DataFrame, boards: DataFrame, touched: DataFrame,
-                     new: Column | None = None) -> tuple[int, int, int]:
-    """As ``merge_pull_requests`` for ``work_items``; the third number is that of all rows.
+def _of_items(jira: DataFrame, boards: DataFrame, touched: DataFrame) -> list[DataFrame]:
+    """The changes of the ``touched`` work items."""
+    return [with_keys(log.withColumn("source", F.lit(source)), touched, WORK_ITEM).drop("source")
+            for log, source in ((jira, "jira"), (boards, "boards"))]
 
-    Where no ``work_items`` are stored, they are made from all changes.
-    """
-    rows, stored = [jira, boards], store.exists("work_items")
+
+def merge_work_items(store: Warehouse, jira: DataFrame, boards: DataFrame, touched: DataFrame) -> None:
+    """As ``merge_pull_requests`` for ``work_items``; where none are stored, they are made from all changes."""
+    stored = store.exists("work_items")
     if stored:
-        rows = [with_keys(log.withColumn("source", F.lit(source)), touched, WORK_ITEM).drop("source")
-                for log, source in zip(rows, ("jira", "boards"), strict=True)]
-    rows = [log.persist() for log in rows]
-    after = _items(*rows).persist()
-    found = (0, 0) if new is None else _differences(_items(*[r.filter(~new) for r in rows]), after, WORK_ITEM)
+        jira, boards = _of_items(jira, boards, touched)
+    after = work_items.unified_work_items(work_items.upsert_work_items(jira), work_items.patch_work_items(boards))
     kept = [without_keys(store.read("work_items"), touched, WORK_ITEM)] if stored else []
-    total = store.replace("work_items", reduce(DataFrame.unionByName, kept, after))
-    for df in (*rows, after):
-        df.unpersist()
-    return *found, total
+    store.replace("work_items", reduce(DataFrame.unionByName, kept, after))
 
 
 def work_item_keys(jira: DataFrame, boards: DataFrame) -> DataFrame:
@@ -129,14 +103,46 @@ def work_item_keys(jira: DataFrame, boards: DataFrame) -> DataFrame:
         boards.withColumn("source", F.lit("boards")).select(*WORK_ITEM)).distinct()
 
 
-def merge_week(store: Warehouse, week: date) -> list[tuple[date, str, int, int, int]]:
-    """Merge the changes of one week; what they added and changed in each table, and its rows then."""
-    jira, boards, prs = (store.read(name).filter(week_of("day") <= F.lit(week))
-                         for name in ("jira_changes", "boards_changes", "pr_changes"))
-    new = week_of("day") == F.lit(week)
-    events = merge_pull_requests(store, prs, prs.filter(new).select(*PULL_REQUEST).distinct(), new)
-    items = merge_work_items(store, jira, boards, work_item_keys(jira.filter(new), boards.filter(new)), new)
-    return [(week, "pr_events", *events, store.read("pr_events").count()), (week, "work_items", *items)]
+def _with_effect(after: DataFrame, keys: list[str]) -> DataFrame:
+    """Mark the rows of each week that are new, and those that differ in more than the hook that told of them."""
+    row = F.struct(*[c for c in after.columns if c not in (*keys, "hook_id", "week")])
+    before = F.lag(row).over(Window.partitionBy(*keys).orderBy("week"))
+    return after.withColumns({"inserted": before.isNull(), "changed": F.coalesce(before != row, F.lit(False))})
+
+
+def merge_weeks(store: Warehouse, since: date, resumed: bool) -> None:
+    """Merge the changes of every week from ``since`` on into ``pr_events`` and ``work_items``.
+
+    Each week's merge stores the rows that it named, as they were after it, in a partition of its own. A table's
+    current rows are the newest of every key, and those up to a week are the table after that week's load.
+    All weeks that are due are merged in one pass. If it ``resumed`` after earlier weeks, only what the
+    new weeks name is merged again, from all its changes.
+    """
+    prs, jira, boards = (store.read(name).withColumn("week", week_of("day"))
+                         for name in ("pr_changes", "jira_changes", "boards_changes"))
+    due = F.col("week") >= F.lit(since)
+    if resumed:
+        touched = work_item_keys(jira.filter(due), boards.filter(due))
+        prs = with_keys(prs, prs.filter(due), PULL_REQUEST)
+        jira, boards = _of_items(jira, boards, touched)
+    events = pulls.merge_pr_events(prs, step="week")
+    items = work_items.unified_work_items(work_items.upsert_work_items(jira, "week"),
+                                          work_items.patch_work_items(boards, "week"), "week")
+    for table, after, keys in (("pr_events", events, PR_EVENT), ("work_items", items, WORK_ITEM)):
+        store.write_partitions(f"{table}_by_week", _with_effect(after, keys).filter(due), ["week"])
+        store.show_newest(table, f"{table}_by_week", keys, "week")
+
+
+def _effects(store: Warehouse, weeks: list[date]) -> list[tuple[date, str, int, int, int]]:
+    """What the load of each of the ``weeks`` added and changed in each table, and the table's rows then."""
+    found = []
+    for table in ("pr_events", "work_items"):
+        counts = store.read(f"{table}_by_week").groupBy("week").agg(F.count_if("inserted"), F.count_if("changed"))
+        counts = {week: (inserted, changed) for week, inserted, changed in counts.collect()}
+        for week in weeks:
+            total = sum(inserted for at, (inserted, _) in counts.items() if at <= week)
+            found.append((week, table, *counts.get(week, (0, 0)), total))
+    return found
 
 
 def incremental_loads(store: Warehouse, raw_hooks: DataFrame, api_responses: DataFrame) -> DataFrame:
@@ -155,8 +161,8 @@ def incremental_loads(store: Warehouse, raw_hooks: DataFrame, api_responses: Dat
         since = F.lit(due[0])
         staged = stage_hooks(store, raw_hooks.filter(week_of("received_at") >= since))
         add_changes(store, staged, api_responses.filter(week_of("fetched_at") >= since))
-    for week in due:
-        store.write_partitions("loads", store.spark.createDataFrame(merge_week(store, week), COUNTS), ["week"])
+        merge_weeks(store, due[0], resumed=bool(known))
+        store.write_partitions("loads", store.spark.createDataFrame(_effects(store, due), COUNTS), ["week"])
     if not weeks:
         return store.spark.createDataFrame([], COUNTS)
     return store.read("loads").select("week", "table_name", "inserted", "changed", "total")
@@ -169,4 +175,4 @@ def warehouse_of(spark: SparkSession, tables_dir: str, name: str) -> Warehouse:
 
 def incremental_loads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = RawTables(spark, tables_dir)
-    return incremental_loads(warehouse_of(spark, tables_dir, "loads"), raw.raw_hooks, raw.api_responses)
+    return incremental_loads(warehouse_of(spark, tables_dir, "weekly_loads"), raw.raw_hooks, raw.api_responses)

@@ -30,28 +30,32 @@ UNIFIED_COLUMNS = ["source", "site", "item_id", "item_key", "title", "status", "
                    "hook_id"]
 
 
-def upsert_work_items(jira_rows: DataFrame) -> DataFrame:
-    """Current Jira issues: the change with the greatest ``updated_at`` (null lowest), then ``hook_id``."""
+def upsert_work_items(jira_rows: DataFrame, step: str | None = None) -> DataFrame:
+    """Current Jira issues: the change with the greatest ``updated_at`` (null lowest), then ``hook_id``.
+
+    With ``step``, here and below: the issues that each step changed, as they were after it.
+    """
     rows = jira_rows.filter(F.col("item_id").isNotNull() & F.col("site").isNotNull())
     rows = rows.withColumn("source", F.lit("jira")).withColumn("is_deleted", F.col("event") == "jira:issue_deleted")
-    return pick_row(rows, ["site", "item_id"], [("updated_at", "desc"), ("hook_id", "desc")], JIRA_COLUMNS)
+    return pick_row(rows, ["site", "item_id"], [("updated_at", "desc"), ("hook_id", "desc")], JIRA_COLUMNS, step)
 
 
-def patch_work_items(boards_rows: DataFrame) -> DataFrame:
+def patch_work_items(boards_rows: DataFrame, step: str | None = None) -> DataFrame:
     """Current Boards items: each column from the newest version that sets it."""
     rows = boards_rows.filter(F.col("item_id").isNotNull() & F.col("site").isNotNull())
     rows = rows.withColumn("_version", F.coalesce("updated_at", "created_at"))
     value_cols = ["item_key", "title", "status", "priority", "issue_type", "project", "assignee", "assignee_id",
                   "reporter", "created_at", "is_deleted"]
     patched = patch_columns(rows, ["site", "item_id"], ["_version", "hook_id"], value_cols,
-                            F.max("updated_at").alias("updated_at"), F.max("hook_id").alias("last_hook_id"))
+                            F.max("updated_at").alias("updated_at"), F.max("hook_id").alias("last_hook_id"), step=step)
     return patched.select(F.lit("boards").alias("source"), "site", "item_id", "item_key", "title", "status", "priority",
                       "issue_type", "project", "assignee", "assignee_id", "reporter", "created_at", "updated_at",
-                      F.coalesce("is_deleted", F.lit(False)).alias("is_deleted"), F.col("last_hook_id").alias("hook_id"))
+                      F.coalesce("is_deleted", F.lit(False)).alias("is_deleted"), F.col("last_hook_id").alias("hook_id"), *([step] if step else []))
 
 
-def unified_work_items(jira_items: DataFrame, boards_items: DataFrame) -> DataFrame:
-    return (jira_items.unionByName(boards_items, allowMissingColumns=True)).select(*UNIFIED_COLUMNS)
+def unified_work_items(jira_items: DataFrame, boards_items: DataFrame, step: str | None = None) -> DataFrame:
+    return (jira_items.unionByName(boards_items, allowMissingColumns=True)).select(
+        *UNIFIED_COLUMNS, *([step] if step else []))
 
 
 def _changed_at():

@@ -104,9 +104,16 @@ class Warehouse:
         self._partitioned(table, df, [day])
         held = self._on_days(table, df.select(day).distinct(), day)
         new = without_keys(df.dropDuplicates([*keys, day]), held, [*keys, day])
-        new.select(*self.read(table).columns).write.insertInto(self._name(table))
+        # Rows of one day meet in few tasks; otherwise every task would write a file for every day.
+        new.select(*self.read(table).columns).hint("rebalance", F.col(day)).write.insertInto(self._name(table))
         return self.read(table)
 
+    def show_newest(self, table: str, versions: str, keys: Sequence[str], step: str) -> None:
+        """Let a view named ``table`` show the row of every key in its newest ``step`` of the table ``versions``."""
+        columns = ", ".join(f"`{c}`" for c in self.read(versions).columns if c != step)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(table)} AS SELECT row.* FROM (SELECT max_by(struct({columns}), "
+                       f"`{step}`) AS row FROM {self._name(versions)} GROUP BY {', '.join(f'`{k}`' for k in keys)})")
+
     def replace_rows(self, table: str, df: DataFrame, keys: Sequence[str], touched: DataFrame, day: str) -> None:
         """Let ``df`` take the place of all rows whose ``keys`` are in ``touched``, writing only days that change."""
         self._partitioned(table, df.select(*[c for c in df.columns if c != day], day), [day])

@@ -2,13 +2,13 @@
 
 import os
 import uuid
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.plans import hooks, loads, pulls, refresh, work_items
-from forgepulse.sources.tables import RawTables
+from forgepulse.sources.tables import RAW_SCHEMAS, RawTables
 from forgepulse.sources.warehouse import Warehouse
 
 
@@ -72,3 +72,49 @@ def test_weekly_loads_count_new_and_changed_rows(spark, new_store):
     for _ in range(2):
         found = loads.incremental_loads(store, queue, pages).filter("table_name = 'pr_events'").orderBy("week").collect()
         assert [(str(r["week"]), r["inserted"], r["changed"], r["total"]) for r in found] == expected
+
+
+def test_every_load_leaves_the_tables_of_all_weeks_so_far(spark, data_root, new_store):
+    raw, store = RawTables(spark, os.path.join(data_root, "sf0.001")), new_store()
+    week = loads.week_of("received_at")
+    weeks = sorted(r[0] for r in raw.raw_hooks.select(week).distinct().collect())
+    first, last = weeks[len(weeks) // 3], weeks[-2]
+    # The first load is cut short in the middle of a week; the second one resumes there.
+    loads.incremental_loads(store, raw.raw_hooks.filter((week < F.lit(first)) | (week == F.lit(first)) & F.expr(
+        "hook_id % 2 = 0")), raw.api_responses.filter(loads.week_of("fetched_at") <= F.lit(first)))
+    found = loads.incremental_loads(store, raw.raw_hooks, raw.api_responses)
+    totals = {(r["week"], r["table_name"]): r["total"] for r in found.collect()}
+    for until in (first, last, None):
+        hooks_so_far = raw.raw_hooks if until is None else raw.raw_hooks.filter(week <= F.lit(until))
+        pages = raw.api_responses if until is None else raw.api_responses.filter(
+            loads.week_of("fetched_at") <= F.lit(until))
+        staged = hooks.hook_tables(hooks.shred_hooks(hooks_so_far))
+        events = pulls.merge_pr_events(pulls.pr_candidates(staged["pr_hooks"], pulls.backfill_prs(pages)))
+        items = work_items.unified_work_items(work_items.upsert_work_items(staged["jira_changes"]),
+                                              work_items.patch_work_items(staged["boards_changes"]))
+        for name, keys, expected in (("pr_events", loads.PR_EVENT, events), ("work_items", loads.WORK_ITEM, items)):
+            rows = store.read(f"{name}_by_week")
+            if until is None:
+                assert contents(store.read(name).select(*expected.columns)) == contents(expected)
+            else:
+                rows = rows.filter(F.col("week") <= F.lit(until))
+                newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), "week").alias("row")).select("row.*")
+                assert contents(newest.select(*expected.columns)) == contents(expected)
+                assert totals[until, name] == expected.count()
+
+
+def test_many_weeks_take_no_more_jobs_than_few(spark, new_store):
+    # Made-up webhooks, one a week.
+    def jobs(weeks):
+        queue = spark.createDataFrame([(i, datetime(2026, 1, 5) + timedelta(weeks=i), HOOK % ("opened", f"Title {i}"))
+                                       for i in range(weeks)], RAW_SCHEMAS["raw_hooks"])
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "weekly loads")
+        try:
+            loads.incremental_loads(new_store(), queue, spark.createDataFrame([], RAW_SCHEMAS["api_responses"]))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    few = jobs(2)
+    assert 0 < jobs(6) <= few + 5
