@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from forgepulse.llm import pitman_yor, quality, toxicity
+from forgepulse.llm import common, pitman_yor, quality, toxicity
 
 SYLLABLES = ["ran", "tel", "mo", "vis", "ker", "lum", "pa", "dro", "sen", "ti"]
 HARSH = ["blorgface", "snarkwit", "grubhead"]  # invented insults
@@ -171,6 +171,23 @@ def test_probabilities_are_averaged_over_several_seatings(spark):
     assert math.isclose(score.score, unknown + last, abs_tol=1e-9)
 
 
+def test_sampling_leaves_out_what_occurs_once_and_keeps_the_model_only(spark, monkeypatch):
+    texts = [f"left{i} mid{i} right{i}" for i in range(50)] + ["left0 mid0 other"]
+    sizes, stage = {}, pitman_yor.staged
+
+    def counted(df, name):
+        table = stage(df, name)
+        sizes.setdefault(name, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(pitman_yor, "staged", counted)
+    before = len(common._made)
+    model = pitman_yor.fit_language_model(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    # Repeated are "left0" after an end and "mid0" after "left0"; and these two words and the end by themselves.
+    assert set(sizes["customers-1"]) == {2} and set(sizes["customers-0"]) == {3}
+    assert len(common._made) - before == 1 + len(model.dishes) + len(model.contexts)
+
+
 def test_seating_keeps_bounds():
     customers = np.array([0, 1, 2, 50, 10**9], dtype=float)
     keys = np.array([zlib.crc32(b"%d" % i) for i in range(5)], dtype=np.uint64)
